@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import orders as order_ops
-from orderscope.plans import cancellations, customers, delivery, orders, products
-from orderscope.sources.publish import publish_and_read
+from orderscope.plans import activity, approx, cancellations, customers, delivery, mining, orders, products, quality
+from orderscope.plans import facts as facts_plan
+from orderscope.sources import validation
+from orderscope.sources.publish import output_root, publish_and_read
 from orderscope.sources.tables import read_tables
 
 
@@ -206,3 +208,119 @@ def welch_ttest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return delivery.courier_performance(t.courier_actions, t.orders, t.user_actions)
+
+
+# Activity and revenue over time ---------------------------------------------------------
+
+def active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.active_users_daily(read_tables(spark, tables_dir).user_actions)
+
+
+def active_users_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.active_users_weekly(read_tables(spark, tables_dir).user_actions)
+
+
+def active_users_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.active_users_monthly(read_tables(spark, tables_dir).user_actions)
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_distinct_buyers_daily(read_tables(spark, tables_dir).user_actions)
+
+
+def daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return activity.daily_trends(t.orders, t.user_actions, t.products)
+
+
+def arpu_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return activity.arpu_daily(t.orders, t.user_actions, t.products)
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.retention_cohorts(read_tables(spark, tables_dir).user_actions)
+
+
+def ltv_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return activity.ltv_cohorts(t.orders, t.user_actions, t.products)
+
+
+# Approximate quantiles ------------------------------------------------------------------
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(order_receipts(spark, tables_dir))
+
+
+def approx_user_spend_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_user_spend_median(user_spend(spark, tables_dir))
+
+
+def approx_delivery_time_median_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_delivery_time_median_daily(_times(spark, tables_dir))
+
+
+# Data quality ---------------------------------------------------------------------------
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.orphan_references(t.orders, t.user_actions, t.courier_actions, t.products, t.users, t.couriers)
+
+
+def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.duplicate_events(t.user_actions, t.courier_actions)
+
+
+def event_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.event_sequence_anomalies(t.orders, t.user_actions, t.courier_actions)
+
+
+def basket_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.basket_anomalies(t.orders, t.products)
+
+
+def person_record_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return quality.person_record_anomalies(t.users, t.couriers)
+
+
+def catalogue_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.catalogue_name_collisions(read_tables(spark, tables_dir).products)
+
+
+def raw_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark) + "/validated"
+    return validation.validate_tables(spark, tables_dir, root)
+
+
+# Order facts ----------------------------------------------------------------------------
+
+def order_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the fact table and publish it partitioned by creation date."""
+    t = read_tables(spark, tables_dir)
+    facts = facts_plan.order_fact_table(t.orders, t.user_actions, t.courier_actions, t.products)
+    dated = facts.withColumn("creation_date", F.to_date("creation_time"))
+    return publish_and_read(dated, "order_fact_table", partition_by=("creation_date",)).select(
+        *facts_plan.FACT_COLUMNS
+    )
+
+
+# Products bought together ---------------------------------------------------------------
+
+def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return mining.product_association_rules(t.orders, t.user_actions, t.products)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return mining.frequent_itemsets(t.orders, t.user_actions, t.products)
+
+
+def product_bundle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return mining.product_bundle_components(t.orders, t.user_actions, t.products)
