@@ -13,6 +13,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderscope.functions.columns import age_years, labels
 from orderscope.operators.orders import distinct_orders
@@ -235,28 +236,28 @@ UNION ALL SELECT '{table}', {key}, 'unknown_sex' FROM {table} WHERE sex IS NOT N
 PERSON_RECORD_ANOMALIES_SQL = _person_sql("users", "user_id") + "\nUNION ALL" + _person_sql("couriers", "courier_id")
 
 
-@F.pandas_udf("string")
-def _normal_name(names: pd.Series) -> pd.Series:
-    import re
-    import unicodedata
-
-    space = re.compile(r"\s+")
-
-    def norm(s):
-        if s is None or (isinstance(s, float) and pd.isna(s)):
-            return None
-        return space.sub(" ", unicodedata.normalize("NFC", s).strip()).lower()
-
-    return names.map(norm)
-
-
 def normal_name(name) -> F.Column:
     """Unicode NFC, outer white space removed, inner runs made one space, lower case.
 
     Spark has no Unicode normalisation function, so this one expression runs as a
     vectorised pandas UDF; it is applied to the catalogue only, never to order rows.
     """
-    return _normal_name(name)
+
+    @F.pandas_udf(T.StringType())
+    def normalise(names: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
+
+        space = re.compile(r"\s+")
+
+        def one(s):
+            if s is None or (isinstance(s, float) and pd.isna(s)):
+                return None
+            return space.sub(" ", unicodedata.normalize("NFC", s).strip()).lower()
+
+        return names.map(one)
+
+    return normalise(name)
 
 
 def catalogue_name_collisions(products: DataFrame) -> DataFrame:
