@@ -132,3 +132,25 @@ SELECT o.order_id, o.creation_time, u.user_id, coalesce(u.c, false) AS is_cancel
             THEN CAST(round(CAST(epoch_us(ca.td) - epoch_us(ca.ta) AS DECIMAL(38,6)) / 60000000, 0) AS BIGINT) END AS delivery_time
 FROM ord o LEFT JOIN u USING (order_id) LEFT JOIN ca USING (order_id) LEFT JOIN pr USING (order_id)
 """
+
+
+def upsert_order_facts(spark, batches, root: str) -> str:
+    """Merge an ordered sequence of ``(orders, user_actions, courier_actions)`` batches.
+
+    The state starts empty; after each batch the new state is written as a new folder
+    under ``root`` (a written table, which also cuts the lineage so the plan does not
+    grow with the number of batches).  Returns the folder of the final state.
+    """
+    from orderscope.sources.publish import new_version
+
+    state = None
+    path = None
+    for orders, user_actions, courier_actions in batches:
+        if state is None:
+            merged = order_state(orders, user_actions, courier_actions)
+        else:
+            merged = merge_order_state(state, orders, user_actions, courier_actions)
+        path = f"{root}/{new_version()}"
+        merged.write.mode("errorifexists").parquet(path)
+        state = spark.read.parquet(path)
+    return path
