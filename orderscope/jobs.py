@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderscope.operators import orders as order_ops
 from orderscope.plans import activity, approx, cancellations, customers, delivery, mining, orders, products, quality
 from orderscope.plans import facts as facts_plan
+from orderscope.plans import models, refresh
 from orderscope.sources import validation
 from orderscope.sources.publish import output_root, publish_and_read
 from orderscope.sources.tables import read_tables
@@ -324,3 +325,37 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_bundle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return mining.product_bundle_components(t.orders, t.user_actions, t.products)
+
+
+# Learning -------------------------------------------------------------------------------
+
+def user_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return models.segments_from_tables(t.orders, t.user_actions, t.products, t.users)
+
+
+def cancel_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return models.cancel_risk_model(t.orders, t.user_actions, t.courier_actions, t.products)
+
+
+def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return models.delivery_time_model(t.courier_actions, t.orders, t.user_actions)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return models.product_recommendations(t.orders, t.user_actions, t.products, t.users)
+
+
+def daily_order_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return models.daily_order_forecast(t.orders, t.user_actions, t.products)
+
+
+# Refresh of all reports -----------------------------------------------------------------
+
+def analytics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the nine report tables under the output folder; returns the manifest."""
+    return refresh.refresh_reports(spark, tables_dir, output_root(spark) + "/reports")
