@@ -157,21 +157,22 @@ def _spend(receipts: DataFrame) -> DataFrame:
     )
 
 
-_SPEND_ORDER = (F.col("total_price").desc_nulls_first(), F.col("total_orders").desc(), F.col("user_id"))
+def _spend_order() -> tuple[F.Column, ...]:
+    return F.col("total_price").desc_nulls_first(), F.col("total_orders").desc(), F.col("user_id")
 
 
 def user_spend(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
                users: DataFrame) -> DataFrame:
     """Orders, spend and items per known buyer over live orders, biggest spenders first."""
     receipts = _receipt_rows(orders, user_actions, products, users, known_only=True)
-    return _spend(receipts).orderBy(*_SPEND_ORDER)
+    return _spend(receipts).orderBy(*_spend_order())
 
 
 def top_spenders(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
                  users: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` known buyers who spent most (ties: more orders, then lower id)."""
     receipts = _receipt_rows(orders, user_actions, products, users, known_only=True)
-    return _spend(receipts).orderBy(*_SPEND_ORDER).limit(k)
+    return _spend(receipts).orderBy(*_spend_order()).limit(k)
 
 
 _SPEND_CTE = """sp AS (SELECT user_id, count(*) AS total_orders, CAST(sum(order_price) AS DECIMAL(22,2)) AS total_price,
