@@ -196,13 +196,21 @@ def hourly_cancels_stream(spark: SparkSession, source: str, checkpoint: str, tab
     sink log makes each hour appear exactly once.
     """
     actions = read_stream(spark, source, schemas.USER_ACTIONS, files_per_batch)
+    # A watermark needs a TIMESTAMP column; the log's wall-clock times are cast to one in
+    # the session time zone and the hour bounds are cast back, so the output stays local.
     cancels = (
-        actions.withWatermark("time", lateness)
-        .filter(F.col("action") == schemas.CANCEL)
-        .dropDuplicates(["order_id", "user_id", "action", "time"])
-        .groupBy(F.window("time", "1 hour").alias("w"))
+        actions.filter(F.col("action") == schemas.CANCEL)
+        .withColumn("event_time", F.col("time").cast("timestamp"))
+        .withWatermark("event_time", lateness)
+        # Keying on the event time lets the watermark drop old keys from the dedup state.
+        .dropDuplicates(["order_id", "user_id", "action", "event_time"])
+        .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("cancels"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cancels")
+        .select(
+            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            "cancels",
+        )
     )
     query = (
         cancels.writeStream.outputMode("append").format("parquet").option("path", table)
@@ -226,8 +234,10 @@ def late_row_quarantine_stream(spark: SparkSession, user_source: str, courier_so
 
     Progress is the largest event time of all earlier micro-batches, kept as one row per
     batch in ``<out>/progress``.  A row more than ``lateness_hours`` behind it goes to
-    ``<out>/quarantine``, every other row to ``<out>/accepted``.  A batch whose progress
-    row exists was completed, so a replay skips it.
+    ``<out>/quarantine``, every other row to ``<out>/accepted``.  Each batch overwrites its
+    own ``_batch=<id>`` partition of both tables, so a batch replayed after a failure
+    replaces its earlier partial output instead of adding to it; a batch whose progress row
+    exists was completed, so a replay skips it.
     """
     rows = _action_rows(read_stream(spark, user_source, schemas.USER_ACTIONS, files_per_batch),
                         "user_actions", "user_id").unionByName(
@@ -247,13 +257,14 @@ def late_row_quarantine_stream(spark: SparkSession, user_source: str, courier_so
             return
         bound = F.lit(mark).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(lateness_hours))
         late = F.lit(mark is not None) & (F.col("time") < bound)
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        tagged.filter(~late).write.mode("append").parquet(f"{out}/accepted")
-        tagged.filter(late).withColumn("progress", F.lit(mark).cast("timestamp_ntz")).write.mode(
-            "append").parquet(f"{out}/quarantine")
+        batch.persist()
+        batch.filter(~late).write.mode("overwrite").parquet(f"{out}/accepted/_batch={batch_id}")
+        batch.filter(late).withColumn("progress", F.lit(mark).cast("timestamp_ntz")).write.mode(
+            "overwrite").parquet(f"{out}/quarantine/_batch={batch_id}")
         batch.agg(F.max("time").alias("max_time")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), "max_time"
         ).write.mode("append").parquet(progress_path)
+        batch.unpersist()
 
     query = (
         rows.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
@@ -264,8 +275,9 @@ def late_row_quarantine_stream(spark: SparkSession, user_source: str, courier_so
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select(
-        "table_name", "order_id", "actor_id", "action", "time", F.col("_batch").alias("batch_id"), "progress"
-    ).distinct()
+        "table_name", "order_id", "actor_id", "action", "time", F.col("_batch").cast("long").alias("batch_id"),
+        "progress",
+    )
 
 
 # Daily revenue --------------------------------------------------------------------------
