@@ -8,7 +8,7 @@ exploding a basket, the broadcast lookup of the catalogue and the regrouping by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.columns import basket_size
@@ -24,6 +24,20 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
+def distinct_order_columns(orders: DataFrame, *columns: Column | str) -> DataFrame:
+    """``order_id`` and ``columns`` (expressions over one order row), one row per order.
+
+    The columns are computed before the de-duplication, so its shuffle carries only them,
+    not whole baskets; this is exact because rows sharing an ``order_id`` are copies.
+    """
+    return orders.select("order_id", *columns).dropDuplicates(["order_id"])
+
+
+def live_order_columns(orders: DataFrame, user_actions: DataFrame, *columns: Column | str) -> DataFrame:
+    """``distinct_order_columns`` restricted to orders never cancelled."""
+    return distinct_order_columns(orders, *columns).join(cancelled_orders(user_actions), "order_id", "left_anti")
+
+
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows of ``df``, hash-partitioned by ``key``.
 
@@ -70,7 +84,7 @@ def order_creators(user_actions: DataFrame) -> DataFrame:
 
 def order_sizes(orders: DataFrame) -> DataFrame:
     """``order_id, order_size`` for every distinct order (size NULL for empty baskets)."""
-    return distinct_orders(orders).select("order_id", basket_size().alias("order_size"))
+    return distinct_order_columns(orders, basket_size().alias("order_size"))
 
 
 def priced_baskets(orders: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

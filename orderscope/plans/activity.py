@@ -227,7 +227,7 @@ def ltv_cohorts(orders: DataFrame, user_actions: DataFrame, products: DataFrame)
         "cohort_date", F.datediff("order_date", "cohort_date").cast("int").alias("day_number")
     ).agg(F.sum("rev").alias("rev"))
     sizes = cohort.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = distinct_orders(orders).agg(F.to_date(F.max("creation_time")).alias("last_date"))
+    last = orders.agg(F.to_date(F.max("creation_time")).alias("last_date"))
     grid = sizes.crossJoin(F.broadcast(last)).filter(F.col("last_date") >= F.col("cohort_date")).select(
         "cohort_date", "cohort_size",
         F.explode(F.sequence(F.lit(0), F.datediff("last_date", "cohort_date"))).alias("day_number"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.columns import age_years, basket_size, exact_mean, mean_half_up
 from orderscope.operators.orders import (
-    cancelled_orders, distinct_orders, live_orders, order_buyers, order_creators,
-    priced_baskets,
+    cancelled_orders, distinct_order_columns, live_order_columns, live_orders,
+    order_buyers, order_creators, priced_baskets,
 )
 from orderscope.operators.quantiles import exact_percentile
 from orderscope.operators.totals import attach_totals
@@ -31,7 +31,7 @@ def age_band(age) -> F.Column:
 def order_age_groups(orders: DataFrame, user_actions: DataFrame, users: DataFrame,
                      as_of: str = "2022-12-12") -> DataFrame:
     """Live orders of known buyers with basket length, birth date as text and age band."""
-    live = live_orders(orders, user_actions).select("order_id", basket_size().alias("order_length"))
+    live = live_order_columns(orders, user_actions, basket_size().alias("order_length"))
     rows = live.join(order_buyers(user_actions), "order_id").join(
         users.select("user_id", "birth_date"), "user_id"
     )
@@ -253,7 +253,7 @@ def largest_orders_report(orders: DataFrame, user_actions: DataFrame, courier_ac
     the large logs are never shuffled for the sake of a handful of rows.  Ages are
     completed years on the date of the last buyer action.
     """
-    d = distinct_orders(orders).select("order_id", basket_size().alias("size"))
+    d = distinct_order_columns(orders, basket_size().alias("size"))
     top = d.join(F.broadcast(d.agg(F.max("size").alias("size"))), "size").select("order_id")
     chosen = top.join(cancelled_orders(user_actions), "order_id", "left_anti")
     creators = order_creators(user_actions).join(chosen, "order_id", "left_semi")
@@ -289,9 +289,8 @@ def user_rfm(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
     Recency is counted from the day after the latest order creation in the data.
     """
     receipts = _receipt_rows(orders, user_actions, products, users, known_only=True)
-    as_of = distinct_orders(orders).agg(
-        F.date_add(F.to_date(F.max("creation_time")), 1).alias("as_of")
-    )
+    # A maximum is not changed by repeated rows, so no de-duplication (and no shuffle) is needed.
+    as_of = orders.agg(F.date_add(F.to_date(F.max("creation_time")), 1).alias("as_of"))
     per_user = receipts.groupBy("user_id").agg(
         F.to_date(F.max("creation_time")).alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),

@@ -14,7 +14,7 @@ from orderscope.functions.columns import (
     basket_size, is_weekend, iso_weekday, mean_half_up, ratio_half_up, share_percent,
 )
 from orderscope.operators.orders import (
-    distinct_by, distinct_orders, live_orders, with_cancel_flag,
+    distinct_by, distinct_order_columns, live_order_columns, with_cancel_flag,
 )
 from orderscope.operators.totals import attach_totals
 from orderscope.plans.sql_common import (
@@ -58,7 +58,7 @@ FROM s
 
 def order_size_range(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Smallest and largest live basket (an outlier check); NULLs when there is none."""
-    sizes = live_orders(orders, user_actions).select(basket_size().alias("s"))
+    sizes = live_order_columns(orders, user_actions, basket_size().alias("s"))
     return sizes.agg(F.min("s").alias("min_order_size"), F.max("s").alias("max_order_size"))
 
 
@@ -74,8 +74,7 @@ def basket_size_report(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     it (weighted by the counts) instead of over every order.
     """
     hist = (
-        live_orders(orders, user_actions)
-        .select(basket_size().alias("order_size"))
+        live_order_columns(orders, user_actions, basket_size().alias("order_size"))
         .filter(F.col("order_size").isNotNull())
         .groupBy("order_size")
         .agg(F.count(F.lit(1)).alias("count_orders"))
@@ -108,7 +107,8 @@ FROM sz, t GROUP BY s ORDER BY s
 
 def order_size_by_week_part(orders: DataFrame) -> DataFrame:
     """Mean basket size of orders placed at weekends and on weekdays, cancelled included."""
-    d = distinct_orders(orders).select(
+    d = distinct_order_columns(
+        orders,
         F.when(is_weekend("creation_time"), "weekend").otherwise("weekdays").alias("week_part"),
         basket_size().alias("s"),
     )
@@ -126,9 +126,7 @@ FROM ord GROUP BY 1 ORDER BY 2
 
 def cancel_rate_by_basket_size(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Share of orders cancelled per basket size (empty and missing baskets form one row)."""
-    d = with_cancel_flag(distinct_orders(orders), user_actions).select(
-        basket_size().alias("order_size"), "is_cancelled"
-    )
+    d = with_cancel_flag(distinct_order_columns(orders, basket_size().alias("order_size")), user_actions)
     return d.groupBy("order_size").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if("is_cancelled").alias("cancelled_orders")
     ).select(
@@ -151,13 +149,13 @@ def hourly_demand_profile(orders: DataFrame, user_actions: DataFrame) -> DataFra
     Aggregated first per (weekday, hour, date) so that the distinct-day count needs no
     row-multiplying distinct aggregation.
     """
-    d = with_cancel_flag(distinct_orders(orders), user_actions).select(
+    d = with_cancel_flag(distinct_order_columns(
+        orders,
         iso_weekday("creation_time").alias("weekday_number"),
         F.hour("creation_time").alias("hour"),
         F.to_date("creation_time").alias("d"),
-        "is_cancelled",
         basket_size().alias("s"),
-    )
+    ), user_actions)
     per_day = d.groupBy("weekday_number", "hour", "d").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_cancelled").alias("c"),
         F.sum("s").alias("ss"), F.count("s").alias("sn"),

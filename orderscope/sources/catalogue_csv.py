@@ -24,8 +24,12 @@ _OPTIONS = {
 }
 
 
-def write_catalogue_csv(products: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write the catalogue as CSV (one file by default, as catalogue exchanges expect)."""
+def write_catalogue_csv(products: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the catalogue as CSV files, one per partition.
+
+    ``single_file`` funnels the write through one task into one file, for exchanges that
+    expect a single file; the catalogue grows with the data set, so it is off by default.
+    """
     df = products.select("product_id", "name", "price")
     if single_file:
         df = df.coalesce(1)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.observation import Observation
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -71,11 +72,13 @@ def publish(
     spark = df.sparkSession
     version = new_version()
     path = f"{root}/{name}/{version}"
-    writer = df.write.mode("errorifexists")
+    # The row count is observed while the write runs, so the table is not read again.
+    observed = Observation(f"rows-{version}")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
+    rows = int(observed.get["rows"])
     record = spark.createDataFrame(
         [(name, version, path, rows, run_id or version, None)], _COMMIT_SCHEMA
     ).withColumn("committed_at", F.localtimestamp())
