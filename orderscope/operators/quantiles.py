@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 _ACCURACY = 100_000
 _MARGIN = 50.0 / _ACCURACY
+# Fewest rows for which the bracket spans at least four ranks on each side of the wanted
+# position (the sketch's own rank error is then under 0.1 of a rank).
+_MIN_BRACKETED = int(4 / _MARGIN)
 
 
 def exact_percentile(df: DataFrame, column: str, q: float, small_n: int = 100_000) -> DataFrame:
     """One row, one column ``value``: the continuous ``q``-quantile of ``column``.
 
     Linear interpolation at position ``q * (N - 1)`` of the sorted non-NULL values, as a
-    double; NULL when there is no value.
+    double; NULL when there is no value.  Below ``small_n`` rows (never fewer than the
+    number the bracket needs to be safe) the bracket is the whole range.
     """
+    small_n = max(small_n, _MIN_BRACKETED)
     x = df.select(F.col(column).alias("x")).filter(F.col("x").isNotNull())
     lo_q, hi_q = max(0.0, q - _MARGIN), min(1.0, q + _MARGIN)
     sketch = x.agg(
@@ -37,16 +42,20 @@ def exact_percentile(df: DataFrame, column: str, q: float, small_n: int = 100_00
         (F.lit(q) * (F.col("n") - 1)).alias("pos"),
     )
     xb = x.crossJoin(F.broadcast(sketch))
-    below = xb.agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
+    # One grouping pass: values inside the bracket keep their own group, every value below
+    # it falls into one NULL-keyed group (which sorts first), values above it are dropped.
     cand = (
-        xb.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        xb.filter(F.col("x") <= F.col("hi"))
+        .select(F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x"))
         .groupBy("x")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The bracket holds about a thousandth of the values, fewer once equal values are
+    # grouped, so one ordered window over it stays small.
+    w = Window.orderBy(F.col("x").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        cand.crossJoin(F.broadcast(below)).crossJoin(F.broadcast(sketch.select("pos")))
-        .withColumn("end", F.col("below") + F.sum("c").over(w))
+        cand.crossJoin(F.broadcast(sketch.select("pos")))
+        .withColumn("end", F.sum("c").over(w))
         .withColumn("start", F.col("end") - F.col("c"))
     )
     k = F.floor(F.col("pos"))
