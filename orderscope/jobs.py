@@ -156,6 +156,11 @@ def order_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(df, "order_value_report")
 
 
+def basket_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return customers.basket_price_bands(t.orders, t.user_actions, t.products, t.users)
+
+
 def largest_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     df = customers.largest_orders_report(t.orders, t.user_actions, t.courier_actions, t.users, t.couriers)
@@ -206,6 +211,11 @@ def welch_ttest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.welch_ttest_delivery(_times(spark, tables_dir))
 
 
+def delivery_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return delivery.delivery_sla_breaches(t.courier_actions, t.user_actions)
+
+
 def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return delivery.courier_performance(t.courier_actions, t.orders, t.user_actions)

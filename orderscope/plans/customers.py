@@ -310,3 +310,68 @@ SELECT rc.user_id, CAST(max(o.creation_time) AS DATE) AS last_order_date,
        count(*) AS frequency, CAST(coalesce(sum(rc.order_price), 0) AS DECIMAL(22,2)) AS monetary
 FROM rc JOIN ord o USING (order_id) CROSS JOIN asof_d GROUP BY rc.user_id
 """
+
+
+# Upper bounds (exclusive) of the order-value bands, in roubles; the last band is open.
+PRICE_BAND_EDGES = (250, 500, 1000, 2000)
+
+
+def _band_label(lo: int | None, hi: int | None) -> str:
+    if lo is None:
+        return f"<{hi}"
+    return f"{lo}+" if hi is None else f"{lo}-{hi}"
+
+
+def basket_price_bands(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
+                       users: DataFrame, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> DataFrame:
+    """Orders, revenue and mean basket size per band of order value.
+
+    Uses the priced receipts of live orders of known buyers; an order with nothing priced
+    falls in no band.  Bands are ``[edge_i, edge_i+1)``, labelled like ``250-500``, and every
+    band appears, with zero orders when empty.  ``revenue_share`` is the band's revenue ÷
+    all banded revenue × 100, unrounded.
+    """
+    spark = orders.sparkSession
+    bounds = [None, *edges, None]
+    bands = spark.createDataFrame(
+        [(i, _band_label(bounds[i], bounds[i + 1])) for i in range(len(edges) + 1)],
+        "band_no int, price_band string",
+    )
+    price = F.col("order_price")
+    band_no = F.lit(len(edges))
+    for i in reversed(range(len(edges))):
+        band_no = F.when(price < edges[i], F.lit(i)).otherwise(band_no)
+    receipts = _receipt_rows(orders, user_actions, products, users, known_only=True).filter(price.isNotNull())
+    per = receipts.groupBy(band_no.alias("band_no")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_price").cast("decimal(22,2)").alias("revenue"),
+        F.sum("order_size").alias("items"),
+    )
+    out = F.broadcast(bands).join(per, "band_no", "left").select(
+        "band_no", "price_band",
+        F.coalesce(F.col("orders"), F.lit(0).cast("long")).alias("orders"),
+        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(22,2)")).alias("revenue"),
+        F.col("items"),
+    )
+    with_total = attach_totals(out, F.sum("revenue").alias("all_revenue"))
+    return with_total.select(
+        "price_band", "orders", "revenue",
+        F.try_divide(F.col("revenue").cast("double") * 100, F.col("all_revenue").cast("double")).alias("revenue_share"),
+        F.try_divide(F.col("items").cast("double"), F.col("orders").cast("double")).alias("avg_order_size"),
+    ).orderBy("band_no")
+
+
+BASKET_PRICE_BANDS_SQL = _RECEIPTS + """
+, b AS (SELECT * FROM (VALUES (0, '<250'), (1, '250-500'), (2, '500-1000'), (3, '1000-2000'), (4, '2000+')) t(band_no, price_band)),
+r AS (SELECT CASE WHEN order_price < 250 THEN 0 WHEN order_price < 500 THEN 1 WHEN order_price < 1000 THEN 2
+                  WHEN order_price < 2000 THEN 3 ELSE 4 END AS band_no, order_price, order_size
+      FROM rc WHERE order_price IS NOT NULL),
+p AS (SELECT band_no, count(*) AS orders, CAST(sum(order_price) AS DECIMAL(22,2)) AS revenue, sum(order_size) AS items
+      FROM r GROUP BY 1),
+j AS (SELECT b.band_no, b.price_band, coalesce(p.orders, 0) AS orders,
+             coalesce(p.revenue, CAST(0 AS DECIMAL(22,2))) AS revenue, p.items FROM b LEFT JOIN p USING (band_no))
+SELECT price_band, CAST(orders AS BIGINT) AS orders, revenue,
+       CAST(revenue AS DOUBLE) * 100 / nullif(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS revenue_share,
+       CAST(items AS DOUBLE) / nullif(CAST(orders AS DOUBLE), 0) AS avg_order_size
+FROM j ORDER BY band_no
+"""
