@@ -2,8 +2,8 @@
 
 Windows of half the wanted length are compared first.  A long window can only be repeated if
 the short ones inside it are, so only where these occur in several documents are windows of
-twice the length compared.  At the short level it is enough to look at the window with the
-smallest hash among neighbours: every long window holds at least one of them.
+twice the length compared.  At the short level it is enough to look at the one with the
+smallest hash in each long window, its anchor: equal long windows have equal anchors.
 """
 
 from __future__ import annotations
@@ -22,25 +22,18 @@ from orderscope.sources.publish import checkpoint_root
 WORDS = 50
 
 
-def _anchors(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the half-length windows that every window of ``words`` holds one of."""
+def _anchors(hashes: np.ndarray, words: int) -> np.ndarray:
+    """For every window of ``words``, the smallest hash among the half-length windows in it."""
     short = window_hashes(hashes, words // 2)
-    reach = words - words // 2 + 1
-    if len(short) < reach:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    best = np.lib.stride_tricks.sliding_window_view(short, reach).argmin(axis=1) + np.arange(len(short) - reach + 1)
-    places = best[np.concatenate([[True], best[1:] != best[:-1]])]
-    return places, short[places]
+    inside = words - words // 2 + 1
+    if len(short) < inside:
+        return np.zeros(0, np.uint64)
+    return np.lib.stride_tricks.sliding_window_view(short, inside).min(axis=1)
 
 
 def _windows_within(hashes: np.ndarray, words: int, repeated: np.ndarray) -> np.ndarray:
-    """Hashes of the windows of ``words`` whose short windows are all repeated."""
-    places, short = _anchors(hashes, words)
-    alone = np.zeros(len(hashes) - words // 2 + 2, np.int64)
-    alone[places[~np.isin(short, repeated)] + 1] = 1
-    alone = np.cumsum(alone)
-    first = np.arange(len(hashes) - words + 1)
-    return window_hashes(hashes, words)[alone[first + words - words // 2 + 1] == alone[first]]
+    """Hashes of the windows of ``words`` whose anchor is repeated."""
+    return window_hashes(hashes, words)[np.isin(_anchors(hashes, words), repeated)]
 
 
 def repeated_windows(docs: DataFrame, key: str, text: str, words: int = WORDS) -> DataFrame:
@@ -50,7 +43,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str, words: int = WORDS) -
 
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [np.unique(_anchors(word_hashes(t.encode()), words)[1]) for t in frame["text"]]
+            found = [np.unique(_anchors(word_hashes(t.encode()), words)) for t in frame["text"]]
             yield pd.DataFrame({"doc": np.repeat(frame["doc"].to_numpy(), [len(f) for f in found]),
                                 "gram": np.concatenate(found).view(np.int64)})
 

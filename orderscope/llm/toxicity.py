@@ -5,8 +5,9 @@ channel.  Each of its characters opens a few possible letters at a price; the ch
 through this lattice under a character language model (Viterbi) is the restored word.
 Ordinary words have one way only and stay as they are.
 
-The restored words are then looked up in a lexicon learned from labelled texts: for words and
-word beginnings, a cautious estimate of how often texts that hold them are toxic.
+The restored words are then looked up in counts learned from labelled texts: for words and word
+beginnings, a cautious estimate of how often texts that hold them are toxic.  A logistic curve,
+fitted on the same texts with each one's own counts taken out, turns their sum into a score.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.sources.publish import checkpoint_root
+
 TRAINING_ROWS = 20_000
 LEAST_EVIDENCE = 0.25
 CACHED_WORDS = 300_000
@@ -34,7 +37,7 @@ SUBSTITUTED, SHORTENED = -1.0, -0.5
 
 _SYMBOLS = "".join(map(re.escape, DISGUISES))
 _SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\S)")
-_DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?:.*[{_SYMBOLS}].*|.*(.)\1\1.*)")
+_DISGUISE = re.compile(rf"[{_SYMBOLS}]|(.)\1\1")
 _EDGES = re.compile(r"^[^\w@$!|+(]+|[^\w@$|+]+$")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _OTHER, _GAP, _KINDS = 26, 27, 28
@@ -102,46 +105,78 @@ def restore_word(word: str, characters: np.ndarray) -> str:
     return max((score + characters[a, b, _GAP], text) for (a, b), (score, text) in ways.items())[1]
 
 
+def evidence(texts: int, toxic: int) -> float:
+    """The lower end of the Wilson interval for the share of toxic texts: rare words need purer counts."""
+    if texts < 1:
+        return 0.0
+    share, z2 = toxic / texts, 4.0
+    return (share + z2 / (2 * texts) - (z2 * (share * (1 - share) / texts + z2 / (4 * texts**2))) ** 0.5) / (1 + z2 / texts)
+
+
 class ToxicityModel:
-    """The character model, the lexicon of evidence, and the share of toxic texts."""
+    """The character model, counts of suspicious words and beginnings, and the final calibration."""
 
-    def __init__(self, characters: np.ndarray, evidence: dict[str, float] | None = None, base: float = 0.0):
-        self.characters, self.evidence, self.base = characters, evidence or {}, base
-        self._known: dict[str, tuple[str, ...]] = {}
+    def __init__(self, characters: np.ndarray, counts: dict[str, tuple[int, int]] | None = None,
+                 offset: float = 0.0, slope: float = 1.0):
+        self.characters, self.counts, self.offset, self.slope = characters, counts or {}, offset, slope
+        self._known: dict[str, tuple] = {}
 
-    def restored(self, word: str) -> tuple[str, ...]:
-        """Readings of one written word: itself without punctuation and, if disguised, restored."""
-        plain = _EDGES.sub("", word)
-        if not _DISGUISED.match(plain):
+    def readings(self, written: str) -> tuple[str, ...]:
+        """One written word without punctuation and, if it is disguised, restored."""
+        plain = _EDGES.sub("", written)
+        if not _DISGUISE.search(plain) or not any(map(str.isalpha, plain)):
             return (plain,) if plain else ()
         return plain, restore_word(plain, self.characters)
 
-    def words(self, text: str) -> set[str]:
-        """Distinct readings of all words of ``text``, spaced-out words joined."""
+    @staticmethod
+    def written_words(text: str) -> set[str]:
+        """Distinct words in lower case, spaced-out ones joined as well."""
         text = text.lower()
-        found: set[str] = set()
-        written = set(text.split())
-        written.update(re.sub(r"[ .\-_*]", "", spaced) for spaced in _SPACED.findall(text))
-        for word in written:
-            readings = self._known.get(word)
-            if readings is None:
-                if len(self._known) >= CACHED_WORDS:
-                    self._known.clear()
-                readings = self._known[word] = self.restored(word)
-            found.update(readings)
-        return found
+        return {*text.split(), *(re.sub(r"[ .\-_*]", "", spaced) for spaced in _SPACED.findall(text))}
+
+    @staticmethod
+    def with_beginnings(word: str) -> list[str]:
+        return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
     def features(self, text: str) -> set[str]:
-        words = self.words(text)
-        return words.union(*[{w[:n] + "*" for w in words if len(w) >= n} for n in BEGINNINGS])
+        return {f for w in self.written_words(text) for r in self.readings(w) for f in self.with_beginnings(r)}
+
+    def _suspicious(self, written: str) -> tuple:
+        """The counted features of a word; remembered, as words repeat."""
+        if len(self._known) >= CACHED_WORDS:
+            self._known.clear()
+        found = tuple(f for r in self.readings(written) for f in self.with_beginnings(r) if f in self.counts)
+        self._known[written] = found
+        return found
+
+    def signs(self, text: str, label: int | None = None) -> float:
+        """Evidence of all words together, each an independent sign.
+
+        For a text that the counts were learned from, ``label`` takes its own share out of them.
+        """
+        written = self.written_words(text)
+        hits = set(map(self._known.get, written))
+        if None in hits:
+            hits = {self._known.get(w) or self._suspicious(w) for w in written}
+        total = 0.0
+        for features in hits:
+            if features:
+                own = [self.counts[f] for f in features]
+                total -= np.log1p(-max(evidence(n, t) if label is None else evidence(n - 1, t - label) for n, t in own))
+        return total
 
     def score(self, text: str | None) -> float:
-        """From 0 to 1; the evidence of different words adds up as independent signs."""
-        clean = 1 - self.base / 10
-        for word in self.words(text or ""):
-            best = max([self.evidence.get(word, 0.0), *[self.evidence.get(word[:n] + "*", 0.0) for n in BEGINNINGS if len(word) >= n]])
-            clean *= 1 - best
-        return 1 - clean
+        return float(1 / (1 + np.exp(-self.offset - self.slope * self.signs(text or ""))))
+
+
+def _calibrated(signs: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of a logistic regression on one feature, lightly regularised."""
+    x, weight = np.stack([np.ones(len(signs)), signs], axis=1), np.array([-3.0, 1.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ weight))
+        gradient = x.T @ (toxic - p) - 0.1 * weight
+        weight = weight + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), gradient).clip(-1, 1)
+    return float(weight[0]), float(max(weight[1], 0.0))
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -149,36 +184,44 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """A model of ``labels`` (``key, label`` with 1 for toxic), from at most ``rows`` of them.
 
     The sample is the same each time: the labelled keys with the smallest hashes.  The character
-    model counts all of ``docs``.  Rows with a null key, text or label are not learned from; of a
+    model counts all of ``docs``; equal texts count once.  Rows with a null key, text or label are not learned from; of a
     repeated key, the highest label counts.
     """
+    checkpoint_root(docs.sparkSession)
     characters = train_characters(docs, text)
     chosen = (
         labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label")).orderBy(F.xxhash64("key"), "key").limit(rows)
     )
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text IS NOT NULL").join(
-        F.broadcast(chosen), "key").select("text", "label")
+        F.broadcast(chosen), "key").select("text", "label").dropDuplicates(["text"]).checkpoint()
     reader = docs.sparkSession.sparkContext.broadcast(ToxicityModel(characters))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, list[int]] = {}
         for frame in frames:
             for value, toxic in zip(frame["text"], frame["label"]):
-                for feature in {"", *reader.value.features(value)}:
+                for feature in reader.value.features(value):
                     own = total.setdefault(feature, [0, 0])
                     own[0] += 1
                     own[1] += int(toxic == 1)
         yield pd.DataFrame([(f, *n) for f, n in total.items()], columns=["feature", "texts", "toxic"])
 
-    counts = sample.dropDuplicates(["text"]).mapInPandas(count, "feature string, texts long, toxic long").groupBy(
+    counts = sample.mapInPandas(count, "feature string, texts long, toxic long").groupBy(
         "feature").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("t"))
-    # The lower end of a Wilson interval: rare features need purer evidence.
-    z2, n, p = 4.0, F.col("n"), F.col("t") / F.col("n")
-    bound = (p + z2 / (2 * n) - F.sqrt(z2 * (p * (1 - p) / n + z2 / (4 * n * n)))) / (1 + z2 / n)
-    found = counts.withColumn("bound", bound).filter((F.col("bound") >= LEAST_EVIDENCE) | (F.col("feature") == "")).collect()
-    base = next((r["t"] / r["n"] for r in found if r["feature"] == ""), 0.0)
-    return ToxicityModel(characters, {r["feature"]: r["bound"] for r in found if r["feature"]}, base)
+    suspicious = counts.filter(F.col("t") >= LEAST_EVIDENCE * F.col("n")).collect()
+    known = {r["feature"]: (r["n"], r["t"]) for r in suspicious if evidence(r["n"], r["t"]) >= LEAST_EVIDENCE}
+    model = ToxicityModel(characters, known)
+    reader = docs.sparkSession.sparkContext.broadcast(model)
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            toxic = (frame["label"] == 1).astype(int)
+            yield pd.DataFrame({"signs": [reader.value.signs(t, y) for t, y in zip(frame["text"], toxic)], "toxic": toxic})
+
+    seen = sample.mapInPandas(read, "signs double, toxic int").toPandas()
+    model.offset, model.slope = _calibrated(seen["signs"].to_numpy(), seen["toxic"].to_numpy())
+    return model
 
 
 def toxicity(text: Column, model: Broadcast) -> Column:
