@@ -7,9 +7,10 @@ probability equal to their weighted Jaccard similarity.  Texts that agree in a b
 meet in a bucket.
 
 Buckets never produce all their pairs.  Each picks a hub, the text that meets most others, and
-compares it with the rest: in a group of edited copies that is the least edited one, to which
-all others of the group are nearest.  Texts that no hub matched meet again among themselves,
-until a round finds no new link.  Only links verified on the whole texts count.
+compares it with the rest: in a group of edited copies that is one of the least edited, to which
+the others are nearest.  Texts that it doesn't match are compared with the next hub, the text
+nearest to the last one, until a round finds no new link.  Only links verified on the whole
+texts count.
 """
 
 from __future__ import annotations
@@ -150,24 +151,29 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
         flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
         .join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text"))
     )
-    links = None
+    popularity = banded.groupBy("text_key").agg(F.sum("met").alias("popularity")).checkpoint()
+    links, used, open_texts = None, None, banded
     while True:
-        popularity = banded.groupBy("text_key").agg(F.sum("met").alias("popularity"))
-        hubs = banded.join(popularity, "text_key").groupBy("band").agg(
-            F.max(F.struct("popularity", "text_key"))["text_key"].alias("dst"))
-        pairs = banded.select("band", F.col("text_key").alias("src")).join(hubs, "band").filter("src <> dst").select("src", "dst").distinct()
+        ranked = banded.join(popularity, "text_key").withColumn("near", F.lit(0.0))
+        if links is not None:
+            nearest = links.groupBy(F.col("src").alias("text_key")).agg(F.max("similarity").alias("own"))
+            ranked = ranked.join(nearest, "text_key", "left").withColumn("near", F.coalesce("own", "near"))
+            ranked = ranked.join(used.withColumnRenamed("dst", "text_key"), ["band", "text_key"], "left_anti")
+        hubs = ranked.groupBy("band").agg(F.max(F.struct("near", "popularity", "text_key"))["text_key"].alias("dst")).checkpoint()
+        pairs = open_texts.select("band", F.col("text_key").alias("src")).join(hubs, "band").filter("src <> dst")
         compared = (
-            pairs.join(content.select(F.col("text_key").alias("src"), F.col("text").alias("a")), "src")
+            pairs.select("src", "dst").distinct()
+            .join(content.select(F.col("text_key").alias("src"), F.col("text").alias("a")), "src")
             .join(content.select(F.col("text_key").alias("dst"), F.col("text").alias("b")), "dst")
         )
-        new = compared.filter(similar("a", "b") >= similarity).select("src", "dst").checkpoint()
+        new = compared.select("src", "dst", similar("a", "b").alias("similarity")).filter(
+            F.col("similarity") >= similarity).checkpoint()
         links = new if links is None else links.unionByName(new)
         if new.isEmpty():
             return links
+        used = hubs if used is None else used.unionByName(hubs)
         linked = new.select(F.col("src").alias("text_key")).union(new.select("dst")).distinct()
-        left = banded.drop("met").join(linked, "text_key", "left_anti")
-        met = left.groupBy("band").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
-        banded = left.join(met, "band").checkpoint()
+        open_texts = open_texts.select("band", "text_key").join(linked, "text_key", "left_anti").checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
