@@ -1,8 +1,8 @@
 """Publishing result tables so that readers never see a half-written table.
 
 Each write goes to a fresh version folder ``<root>/<name>/<version>``.  Only after Spark's
-job commit has finished is a one-row commit record appended to ``<root>/_commits``; readers
-take the newest committed version of a name.  A run that stops half-way leaves an
+job commit has finished is a one-row commit record written to ``<root>/_commits/<version>``, a
+folder of its own so that jobs can publish at the same time; readers take the newest committed version of a name.  A run that stops half-way leaves an
 uncommitted folder that nobody reads, and running again simply commits a newer version,
 so replacing a table is all-or-nothing without deleting anything.
 
@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,15 +83,17 @@ def publish(
     record = spark.createDataFrame(
         [(name, version, path, rows, run_id or version, None)], _COMMIT_SCHEMA
     ).withColumn("committed_at", F.localtimestamp())
-    record.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/{version}")
     return path, rows
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """All commit records under ``root`` (empty if nothing was committed yet)."""
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except Exception:  # the folder does not exist yet
+        return spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{root}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 

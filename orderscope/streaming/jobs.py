@@ -13,6 +13,7 @@ key, which is what an exact all-time result needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +143,8 @@ def hourly_order_counts_stream(spark: SparkSession, source: str, checkpoint: str
                                files_per_batch: int = 1) -> None:
     """Creates, cancels and distinct users per clock hour of event time, no row dropped."""
     actions = read_stream(spark, source, schemas.USER_ACTIONS, files_per_batch)
-    hour = F.date_trunc("hour", "time").cast("timestamp_ntz")
+    # From the parts of the wall-clock time: date_trunc would go through the session's time zone.
+    hour = F.make_timestamp_ntz(F.year("time"), F.month("time"), F.day("time"), F.hour("time"), F.lit(0), F.lit(0))
     is_create, is_cancel = F.col("action") == schemas.CREATE, F.col("action") == schemas.CANCEL
     row_kind = F.when(is_create, "create").when(is_cancel, "cancel")
     marks = actions.select(
@@ -251,7 +253,10 @@ def late_row_quarantine_stream(spark: SparkSession, user_source: str, courier_so
             progress = session.read.parquet(progress_path)
             done = progress.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
             mark = progress.filter(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()[0]
-        except Exception:  # no batch has completed yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No batch has completed yet.
             done, mark = False, None
         if done:
             return
