@@ -8,8 +8,8 @@ meet in a bucket.
 
 Buckets never produce all their pairs.  Each picks a hub, the text that meets most others, and
 compares it with the rest: in a group of edited copies that is one of the least edited, to which
-the others are nearest.  Texts that it doesn't match are compared with the next hub, the text
-nearest to the last one, until a round finds no new link.  Only links verified on the whole
+the others are nearest.  Texts that it doesn't match are compared with the next few hubs, the
+texts nearest to the first, until a round finds no new link.  Only links verified on the whole
 texts count.
 """
 
@@ -32,6 +32,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
+LATER_HUBS = 16
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15
@@ -159,7 +160,9 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
             nearest = links.groupBy(F.col("src").alias("text_key")).agg(F.max("similarity").alias("own"))
             ranked = ranked.join(nearest, "text_key", "left").withColumn("near", F.coalesce("own", "near"))
             ranked = ranked.join(used.withColumnRenamed("dst", "text_key"), ["band", "text_key"], "left_anti")
-        hubs = ranked.groupBy("band").agg(F.max(F.struct("near", "popularity", "text_key"))["text_key"].alias("dst")).checkpoint()
+        several = F.pmod("text_key", F.lit(1 if links is None else LATER_HUBS))
+        hubs = ranked.groupBy("band", several.alias("part")).agg(
+            F.max(F.struct("near", "popularity", "text_key"))["text_key"].alias("dst")).drop("part").checkpoint()
         pairs = open_texts.select("band", F.col("text_key").alias("src")).join(hubs, "band").filter("src <> dst")
         compared = (
             pairs.select("src", "dst").distinct()
