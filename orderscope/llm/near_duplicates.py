@@ -9,8 +9,9 @@ meet in a bucket.
 Buckets never produce all their pairs.  Each picks a hub, the text that meets most others, and
 compares it with the rest: in a group of edited copies that is one of the least edited, to which
 the others are nearest.  Texts that it doesn't match are compared with the next few hubs, the
-texts nearest to the first, until a round finds no new link.  Only links verified on the whole
-texts count.
+texts nearest to the first, until a round finds no new link.  Pairs whose samples agree far
+less often than similar texts' do are left out (a margin of 0.4 loses one similar pair in a hundred
+thousand); the rest are verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
-LATER_HUBS = 16
+SAMPLE_MARGIN = 0.4
+LATER_HUBS = 32
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15
@@ -59,8 +61,8 @@ def weights(found: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.nda
     return counts * rarity[(found >> np.uint64(48)).astype(np.int64)]
 
 
-def band_keys(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One key for each band of consistent weighted samples."""
+def weighted_samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Consistent weighted samples; those of different draws never agree."""
     samples = []
     for k in range(BANDS * SAMPLES_PER_BAND):
         best, chosen = np.inf, np.uint64(0)
@@ -74,7 +76,12 @@ def band_keys(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
             if rank[i] < best:
                 best, chosen = rank[i], own[i] ^ np.uint64(int(level[i]) * 0x9E3779B97F4A7C15 % 2**64)
         samples.append(chosen)
-    parts = np.array(samples).reshape(BANDS, SAMPLES_PER_BAND)
+    return mixed(np.array(samples) + np.arange(len(samples), dtype=np.uint64))
+
+
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    """One key for each band of samples."""
+    parts = samples.reshape(BANDS, SAMPLES_PER_BAND)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in parts.T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -116,19 +123,20 @@ def _similar(left: pd.Series, right: pd.Series, rarity: np.ndarray) -> list[floa
 
 
 def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
-    """``doc, row_key, text_key, bands``; texts with the same words have the same key, texts without words none."""
-    @F.pandas_udf("text_key long, bands array<long>")
+    """``doc, row_key, text_key, bands, samples``; texts with the same words have the same key, texts without words none."""
+    @F.pandas_udf("text_key long, bands array<long>, samples array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             hashes = word_hashes((value or "").encode())
             if not len(hashes):
-                rows.append((None, None))
+                rows.append((None, None, None))
                 continue
             found, counts = np.unique(window_hashes(hashes, min(SHINGLE, len(hashes))), return_counts=True)
             whole = window_hashes(hashes, len(hashes)).view(np.int64)[0]
-            rows.append((whole, band_keys(found, weights(found, counts, rarity.value)).view(np.int64)))
-        return pd.DataFrame(rows, columns=["text_key", "bands"]).astype({"text_key": "Int64"})
+            samples = weighted_samples(found, weights(found, counts, rarity.value))
+            rows.append((whole, band_keys(samples).view(np.int64), samples.view(np.int64)))
+        return pd.DataFrame(rows, columns=["text_key", "bands", "samples"]).astype({"text_key": "Int64"})
 
     return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), sign(F.col("text")).alias("s")).select(
         "doc", "row_key", "s.*")
@@ -137,7 +145,7 @@ def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
 def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     """``src, dst``: verified links between different texts, by text key."""
     texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
+        F.min(F.struct("row_key", "bands")).alias("first")).select("text_key", "first.*")
     banded = texts.select("text_key", "row_key", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
     banded = banded.join(met, "band").checkpoint()
@@ -151,8 +159,12 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
     content = (
         flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
         .join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text"))
-    )
+    ).checkpoint()
+    sampled = signed.select("row_key", "samples").join(rows, "row_key").groupBy("text_key").agg(
+        F.first("samples").alias("samples")).checkpoint()
+    agreeing = F.size(F.array_intersect("a", "b"))
     popularity = banded.groupBy("text_key").agg(F.sum("met").alias("popularity")).checkpoint()
+    least = int(BANDS * SAMPLES_PER_BAND * (similarity - SAMPLE_MARGIN))
     links, used, open_texts = None, None, banded
     while True:
         ranked = banded.join(popularity, "text_key").withColumn("near", F.lit(0.0))
@@ -164,8 +176,14 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
         hubs = ranked.groupBy("band", several.alias("part")).agg(
             F.max(F.struct("near", "popularity", "text_key"))["text_key"].alias("dst")).drop("part").checkpoint()
         pairs = open_texts.select("band", F.col("text_key").alias("src")).join(hubs, "band").filter("src <> dst")
-        compared = (
+        alike = (
             pairs.select("src", "dst").distinct()
+            .join(sampled.select(F.col("text_key").alias("src"), F.col("samples").alias("a")), "src")
+            .join(sampled.select(F.col("text_key").alias("dst"), F.col("samples").alias("b")), "dst")
+            .filter(agreeing >= least).select("src", "dst")
+        )
+        compared = (
+            alike
             .join(content.select(F.col("text_key").alias("src"), F.col("text").alias("a")), "src")
             .join(content.select(F.col("text_key").alias("dst"), F.col("text").alias("b")), "dst")
         )
@@ -196,7 +214,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     signed = _signatures(docs, rarity).checkpoint()
     labels = connected_components(_links(docs, signed, rarity, similarity)).select(
         F.col("node").alias("text_key"), "component")
-    labelled = signed.drop("bands").join(labels, "text_key", "left").withColumn(
+    labelled = signed.drop("bands", "samples").join(labels, "text_key", "left").withColumn(
         "label", F.coalesce("component", "text_key")).checkpoint()
     alone = labelled.filter("label IS NULL").select(
         "doc", F.col("doc").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "row_key")
