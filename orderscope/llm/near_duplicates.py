@@ -6,12 +6,14 @@ weighted sampling draws samples of each bag so that two bags agree in a sample w
 probability equal to their weighted Jaccard similarity.  Texts that agree in a band of samples
 meet in a bucket.
 
-Buckets never produce all their pairs.  Each picks a hub, the text that meets most others, and
-compares it with the rest: in a group of edited copies that is one of the least edited, to which
-the others are nearest.  Texts that it doesn't match are compared with the next few hubs, the
-texts nearest to the first, until a round finds no new link.  Pairs whose samples agree far
-less often than similar texts' do are left out (a margin of 0.4 loses one similar pair in a hundred
-thousand); the rest are verified on the whole texts.
+Large buckets never produce all their pairs.  Each bucket picks a hub, the text that meets most
+others, and compares it with the rest: in a group of edited copies that is one of the least edited,
+to which the others are nearest.  Texts that it doesn't match are compared with every other text of
+a small bucket.  A large one is split by further samples, and they are compared with the hub of each
+part they are in.  So the number of pairs grows with the number of texts, not with its square.
+
+Pairs whose samples agree far less often than those of similar texts are left out (a margin of 0.3
+loses two in ten thousand pairs at the threshold); links are verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.rare import flag_possible, key_bits
@@ -33,8 +35,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
-SAMPLE_MARGIN = 0.4
-LATER_HUBS = 32
+SAMPLE_MARGIN = 0.3
+SMALL_BUCKET = 16
+FINER_BUCKETS = 3
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15
@@ -142,59 +145,64 @@ def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
         "doc", "row_key", "s.*")
 
 
-def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """``src, dst``: verified links between different texts, by text key."""
-    texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.min(F.struct("row_key", "bands")).alias("first")).select("text_key", "first.*")
-    banded = texts.select("text_key", "row_key", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
-    banded = banded.join(met, "band").checkpoint()
-
+def _verified(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """The pairs ``low, high`` of text keys whose whole texts are similar."""
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(_similar(left, right, rarity.value))
 
-    keyed = docs.select(F.xxhash64("doc", "text").alias("row_key"), "text")
-    rows = banded.select("text_key", "row_key").distinct()
-    content = (
-        flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
-        .join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text"))
-    ).checkpoint()
-    sampled = signed.select("row_key", "samples").join(rows, "row_key").groupBy("text_key").agg(
-        F.first("samples").alias("samples")).checkpoint()
+    def side(end: str, column: str, value: str) -> DataFrame:
+        return texts.select(F.col("text_key").alias(end), F.col(column).alias(value))
+
     agreeing = F.size(F.array_intersect("a", "b"))
-    popularity = banded.groupBy("text_key").agg(F.sum("met").alias("popularity")).checkpoint()
     least = int(BANDS * SAMPLES_PER_BAND * (similarity - SAMPLE_MARGIN))
-    links, used, open_texts = None, None, banded
-    while True:
-        ranked = banded.join(popularity, "text_key").withColumn("near", F.lit(0.0))
-        if links is not None:
-            nearest = links.groupBy(F.col("src").alias("text_key")).agg(F.max("similarity").alias("own"))
-            ranked = ranked.join(nearest, "text_key", "left").withColumn("near", F.coalesce("own", "near"))
-            ranked = ranked.join(used.withColumnRenamed("dst", "text_key"), ["band", "text_key"], "left_anti")
-        several = F.pmod("text_key", F.lit(1 if links is None else LATER_HUBS))
-        hubs = ranked.groupBy("band", several.alias("part")).agg(
-            F.max(F.struct("near", "popularity", "text_key"))["text_key"].alias("dst")).drop("part").checkpoint()
-        pairs = open_texts.select("band", F.col("text_key").alias("src")).join(hubs, "band").filter("src <> dst")
-        alike = (
-            pairs.select("src", "dst").distinct()
-            .join(sampled.select(F.col("text_key").alias("src"), F.col("samples").alias("a")), "src")
-            .join(sampled.select(F.col("text_key").alias("dst"), F.col("samples").alias("b")), "dst")
-            .filter(agreeing >= least).select("src", "dst")
-        )
-        compared = (
-            alike
-            .join(content.select(F.col("text_key").alias("src"), F.col("text").alias("a")), "src")
-            .join(content.select(F.col("text_key").alias("dst"), F.col("text").alias("b")), "dst")
-        )
-        new = compared.select("src", "dst", similar("a", "b").alias("similarity")).filter(
-            F.col("similarity") >= similarity).checkpoint()
-        links = new if links is None else links.unionByName(new)
-        if new.isEmpty():
-            return links
-        used = hubs if used is None else used.unionByName(hubs)
-        linked = new.select(F.col("src").alias("text_key")).union(new.select("dst")).distinct()
-        open_texts = open_texts.select("band", "text_key").join(linked, "text_key", "left_anti").checkpoint()
+    alike = pairs.distinct().join(side("low", "samples", "a"), "low").join(side("high", "samples", "b"), "high").filter(
+        agreeing >= least).select("low", "high")
+    compared = alike.join(side("low", "text", "a"), "low").join(side("high", "text", "b"), "high")
+    return compared.filter(similar("a", "b") >= similarity).select("low", "high").checkpoint()
+
+
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("low"), F.greatest(left, right).alias("high")]
+
+
+def _hubs(rows: DataFrame, bucket: str, hub: str) -> DataFrame:
+    """The text of each bucket that meets most others."""
+    return rows.groupBy(bucket).agg(F.max(F.struct("popularity", "text_key"))["text_key"].alias(hub))
+
+
+def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """``low, high``: verified links between different texts, by text key."""
+    texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
+        F.min(F.struct("row_key", "bands", "samples")).alias("first")).select("text_key", "first.*")
+    band = F.col("bands")
+    buckets = F.array(*[
+        F.struct(band[i].alias("band"), F.array(*[
+            F.xxhash64(band[i], band[(i + k) % BANDS]) for k in range(1, FINER_BUCKETS + 1)]).alias("finer"))
+        for i in range(BANDS)])
+    banded = texts.select("text_key", "row_key", F.inline(buckets))
+    met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
+    banded = banded.join(met, "band").checkpoint()
+
+    rows = banded.groupBy("row_key", "text_key").agg(F.sum("met").alias("popularity")).checkpoint()
+    keyed = docs.select(F.xxhash64("doc", "text").alias("row_key"), "text")
+    candidates = flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
+    content = candidates.join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text")).join(
+        texts.select("text_key", "samples"), "text_key").checkpoint()
+
+    banded = banded.drop("row_key").join(rows.drop("row_key"), "text_key")
+    banded = banded.join(_hubs(banded, "band", "hub"), "band").filter("text_key <> hub").select(
+        "*", *_pair("text_key", "hub")).checkpoint()
+    near_hub = _verified(banded.select("low", "high"), content, rarity, similarity)
+
+    apart = banded.join(near_hub, ["low", "high"], "left_anti").drop("low", "high").checkpoint()
+    members = banded.filter(F.col("met") <= SMALL_BUCKET).select("band", F.col("text_key").alias("other"))
+    in_small = apart.filter(F.col("met") <= SMALL_BUCKET).join(members, "band")
+    finer = banded.filter(F.col("met") > SMALL_BUCKET).select("text_key", "popularity", F.explode("finer").alias("bucket"))
+    in_large = apart.filter(F.col("met") > SMALL_BUCKET).select("text_key", F.explode("finer").alias("bucket")).join(
+        _hubs(finer, "bucket", "other"), "bucket")
+    rest = in_small.select("text_key", "other").union(in_large.select("text_key", "other")).filter("text_key <> other")
+    return near_hub.union(_verified(rest.select(*_pair("text_key", "other")), content, rarity, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -212,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rarity = spark.sparkContext.broadcast(shingle_rarity(docs, "text"))
     signed = _signatures(docs, rarity).checkpoint()
-    labels = connected_components(_links(docs, signed, rarity, similarity)).select(
+    labels = connected_components(_links(docs, signed, rarity, similarity), "low", "high").select(
         F.col("node").alias("text_key"), "component")
     labelled = signed.drop("bands", "samples").join(labels, "text_key", "left").withColumn(
         "label", F.coalesce("component", "text_key")).checkpoint()
