@@ -11,6 +11,7 @@ others, and compares it with the rest: in a group of edited copies that is one o
 to which the others are nearest.  Texts that it doesn't match are compared with every other text of
 a small bucket.  A large one is split by further samples, and they are compared with the hub of each
 part they are in.  So the number of pairs grows with the number of texts, not with its square.
+A link in a large bucket is missed if its two texts match no common hub.
 
 Pairs whose samples agree far less often than those of similar texts are left out (a margin of 0.3
 loses two in ten thousand pairs at the threshold); links are verified on the whole texts.
