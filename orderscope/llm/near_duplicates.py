@@ -6,15 +6,10 @@ weighted sampling draws samples of each bag so that two bags agree in a sample w
 probability equal to their weighted Jaccard similarity.  Texts that agree in a band of samples
 meet in a bucket.
 
-Large buckets never produce all their pairs.  Each bucket picks a hub, the text that meets most
-others, and compares it with the rest: in a group of edited copies that is one of the least edited,
-to which the others are nearest.  Texts that it doesn't match are compared with every other text of
-a small bucket.  A large one is split by further samples, and they are compared with the hub of each
-part they are in.  So the number of pairs grows with the number of texts, not with its square.
-A link in a large bucket is missed if its two texts match no common hub.
-
-Pairs whose samples agree far less often than those of similar texts are left out (a margin of 0.3
-loses two in ten thousand pairs at the threshold); links are verified on the whole texts.
+All texts of a bucket are compared with each other on their whole content.  A large bucket is cut
+into blocks, and each pair of blocks is a cell that one task can hold; a cell's similarities come
+from matrix products.  The number of comparisons grows with the square of a bucket's size, that of
+links only with the number of texts in its cells.
 """
 
 from __future__ import annotations
@@ -24,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.rare import flag_possible, key_bits
@@ -36,12 +31,13 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
-SAMPLE_MARGIN = 0.3
-SMALL_BUCKET = 16
-FINER_BUCKETS = 3
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 1 << 24
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15
+_COLUMNS = 1 << 11
+_CELL = ["band", "low", "high"]
 
 
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,98 +108,137 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
     return 0.5 + 0.5 * np.log1p(counts.sum() / counts) / np.log1p(FREQUENCY_BUCKETS)
 
 
-def _similar(left: pd.Series, right: pd.Series, rarity: np.ndarray) -> list[float]:
-    """Weighted Jaccard similarity of texts in pairs."""
-    result, last, own = [], None, None
-    for a, b in zip(left, right):
-        if b != last:
-            last, own = b, shingles(b)
-        found, counts = shingles(a)
-        both, i, j = np.intersect1d(found, own[0], assume_unique=True, return_indices=True)
-        shared = weights(both, np.minimum(counts[i], own[1][j]), rarity).sum()
-        total = weights(found, counts, rarity).sum() + weights(*own, rarity).sum() - shared
-        result.append(float(shared / total))
-    return result
+def similarities(texts: list[str], left: np.ndarray, right: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text in ``left`` with each other one in ``right``.
+
+    Both are positions in ``texts``; a text's similarity with itself has no meaning here.
+    """
+    tokens, weight = [], []
+    for text in texts:
+        found, counts = shingles(text)
+        own = np.repeat(found, counts)
+        # The second, third, ... occurrence of a shingle is a token of its own, so bags become sets.
+        occurrence = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        tokens.append(own ^ mixed(occurrence.astype(np.uint64)))
+        weight.append(weights(own, np.ones(len(own)), rarity))
+    owner = np.repeat(np.arange(len(texts)), list(map(len, tokens)))
+    weight = np.concatenate(weight)
+    total = np.bincount(owner, weight, len(texts))
+    _, column, held = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    common = held > 1
+    column = np.where(common, np.cumsum(common) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0):]
+    owner, weight, column = owner[order], weight[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, int(common.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + _COLUMNS]))
+        width = int(column[part][-1]) - first + 1
+        holds, worth = np.zeros((len(texts), width)), np.zeros(width)
+        holds[owner[part], column[part] - first] = 1
+        worth[column[part] - first] = weight[part]
+        shared += (holds[left] * worth) @ holds[right].T
+    return shared / (total[left][:, None] + total[right] - shared)
 
 
 def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
-    """``doc, row_key, text_key, bands, samples``; texts with the same words have the same key, texts without words none."""
-    @F.pandas_udf("text_key long, bands array<long>, samples array<long>")
+    """``doc, row_key, size, text_key, bands``; texts with the same words have the same key, texts without words none."""
+    @F.pandas_udf("text_key long, bands array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             hashes = word_hashes((value or "").encode())
             if not len(hashes):
-                rows.append((None, None, None))
+                rows.append((None, None))
                 continue
             found, counts = np.unique(window_hashes(hashes, min(SHINGLE, len(hashes))), return_counts=True)
             whole = window_hashes(hashes, len(hashes)).view(np.int64)[0]
             samples = weighted_samples(found, weights(found, counts, rarity.value))
-            rows.append((whole, band_keys(samples).view(np.int64), samples.view(np.int64)))
-        return pd.DataFrame(rows, columns=["text_key", "bands", "samples"]).astype({"text_key": "Int64"})
-
-    return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), sign(F.col("text")).alias("s")).select(
-        "doc", "row_key", "s.*")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """The pairs ``low, high`` of text keys whose whole texts are similar."""
-    @F.pandas_udf("double")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(_similar(left, right, rarity.value))
-
-    def side(end: str, column: str, value: str) -> DataFrame:
-        return texts.select(F.col("text_key").alias(end), F.col(column).alias(value))
-
-    agreeing = F.size(F.array_intersect("a", "b"))
-    least = int(BANDS * SAMPLES_PER_BAND * (similarity - SAMPLE_MARGIN))
-    alike = pairs.distinct().join(side("low", "samples", "a"), "low").join(side("high", "samples", "b"), "high").filter(
-        agreeing >= least).select("low", "high")
-    compared = alike.join(side("low", "text", "a"), "low").join(side("high", "text", "b"), "high")
-    return compared.filter(similar("a", "b") >= similarity).select("low", "high").checkpoint()
-
-
-def _pair(left: str, right: str) -> list[Column]:
-    return [F.least(left, right).alias("low"), F.greatest(left, right).alias("high")]
-
-
-def _hubs(rows: DataFrame, bucket: str, hub: str) -> DataFrame:
-    """The text of each bucket that meets most others."""
-    return rows.groupBy(bucket).agg(F.max(F.struct("popularity", "text_key"))["text_key"].alias(hub))
+            rows.append((whole, band_keys(samples).view(np.int64)))
+        return pd.DataFrame(rows, columns=["text_key", "bands"]).astype({"text_key": "Int64"})
+
+    return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), F.octet_length("text").alias("size"),
+                       sign(F.col("text")).alias("s")).select("doc", "row_key", "size", "s.*")
+
+
+def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one cell after the other, from frames that are sorted by cell."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        cell = frame[_CELL].to_numpy()
+        starts = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1)]
+        for start, end in zip(starts, starts[1:]):
+            yield frame.iloc[start:end]
+        rest = frame.iloc[starts[-1]:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` members, the smallest one that the links ``a, b`` lead to."""
+    label = np.arange(count)
+    while True:
+        lowest, after = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(after, a, lowest)
+        np.minimum.at(after, b, lowest)
+        after = after[after]
+        if (after == label).all():
+            return label
+        label = after
+
+
+def _cell_links(cell: pd.DataFrame, rarity: np.ndarray, similarity: float) -> pd.DataFrame:
+    """``low, high``: the fewest links that join the cell's similar texts."""
+    number, low, high = (int(cell[c].iloc[0]) for c in ("number", "low", "high"))
+    bands, block = np.stack(cell["bands"].to_list()), cell["block"].to_numpy()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    # Texts that meet in several buckets are compared in the first.
+    new = np.ones((len(left), len(right)), bool)
+    for earlier in range(number):
+        new &= bands[left, earlier][:, None] != bands[right, earlier]
+    if low == high:
+        new = np.triu(new, 1)
+    rows, columns = new.any(axis=1), new.any(axis=0)
+    keys = cell["text_key"].to_numpy()
+    if not rows.any():
+        return pd.DataFrame({"low": keys[:0], "high": keys[:0]})
+    left, right = left[rows], right[columns]
+    used, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = at[: len(left)], at[len(left):]
+    near = similarities(cell["text"].iloc[used].to_list(), left, right, rarity) >= similarity
+    a, b = np.nonzero(near & new[rows][:, columns])
+    label, keys = _joined(left[a], right[b], len(used)), keys[used]
+    linked = label != np.arange(len(used))
+    return pd.DataFrame({"low": keys[label[linked]], "high": keys[linked]})
 
 
 def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """``low, high``: verified links between different texts, by text key."""
+    """``low, high``: links, by text key, that join all similar texts which meet in a bucket."""
     texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.min(F.struct("row_key", "bands", "samples")).alias("first")).select("text_key", "first.*")
-    band = F.col("bands")
-    buckets = F.array(*[
-        F.struct(band[i].alias("band"), F.array(*[
-            F.xxhash64(band[i], band[(i + k) % BANDS]) for k in range(1, FINER_BUCKETS + 1)]).alias("finer"))
-        for i in range(BANDS)])
-    banded = texts.select("text_key", "row_key", F.inline(buckets))
-    met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
-    banded = banded.join(met, "band").checkpoint()
-
-    rows = banded.groupBy("row_key", "text_key").agg(F.sum("met").alias("popularity")).checkpoint()
+        F.min(F.struct("row_key", "size", "bands")).alias("first")).select("text_key", "first.*")
+    banded = texts.select("text_key", "row_key", "size", F.posexplode("bands").alias("number", "band"))
+    met = F.count(F.lit(1))
+    blocks = F.least(met, F.greatest(F.ceil(met / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)))
+    buckets = banded.groupBy("band").agg(met.alias("met"), blocks.cast("int").alias("blocks")).filter("met > 1")
+    banded = banded.join(buckets, "band").select("text_key", "row_key", "number", "band", "blocks").checkpoint()
+
+    rows = banded.select("row_key", "text_key").distinct().checkpoint()
     keyed = docs.select(F.xxhash64("doc", "text").alias("row_key"), "text")
     candidates = flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
     content = candidates.join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text")).join(
-        texts.select("text_key", "samples"), "text_key").checkpoint()
+        texts.select("text_key", "bands"), "text_key")
+
+    block = F.pmod(F.xxhash64("text_key", "band"), F.col("blocks")).cast("int")
+    placed = banded.drop("row_key").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = placed.select("text_key", "number", "band", "block", F.least("block", "other").alias("low"),
+                          F.greatest("block", "other").alias("high")).join(content, "text_key")
 
-    banded = banded.drop("row_key").join(rows.drop("row_key"), "text_key")
-    banded = banded.join(_hubs(banded, "band", "hub"), "band").filter("text_key <> hub").select(
-        "*", *_pair("text_key", "hub")).checkpoint()
-    near_hub = _verified(banded.select("low", "high"), content, rarity, similarity)
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in _cells(frames):
+            yield _cell_links(cell, rarity.value, similarity)
 
-    apart = banded.join(near_hub, ["low", "high"], "left_anti").drop("low", "high").checkpoint()
-    members = banded.filter(F.col("met") <= SMALL_BUCKET).select("band", F.col("text_key").alias("other"))
-    in_small = apart.filter(F.col("met") <= SMALL_BUCKET).join(members, "band")
-    finer = banded.filter(F.col("met") > SMALL_BUCKET).select("text_key", "popularity", F.explode("finer").alias("bucket"))
-    in_large = apart.filter(F.col("met") > SMALL_BUCKET).select("text_key", F.explode("finer").alias("bucket")).join(
-        _hubs(finer, "bucket", "other"), "bucket")
-    rest = in_small.select("text_key", "other").union(in_large.select("text_key", "other")).filter("text_key <> other")
-    return near_hub.union(_verified(rest.select(*_pair("text_key", "other")), content, rarity, similarity))
+    return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInPandas(compare, "low long, high long").checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -223,7 +258,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     signed = _signatures(docs, rarity).checkpoint()
     labels = connected_components(_links(docs, signed, rarity, similarity), "low", "high").select(
         F.col("node").alias("text_key"), "component")
-    labelled = signed.drop("bands", "samples").join(labels, "text_key", "left").withColumn(
+    labelled = signed.drop("bands", "size").join(labels, "text_key", "left").withColumn(
         "label", F.coalesce("component", "text_key")).checkpoint()
     alone = labelled.filter("label IS NULL").select(
         "doc", F.col("doc").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "row_key")

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderscope.llm import language, neighbours, tokens, toxicity
+from orderscope.llm import language, near_duplicates, neighbours, tokens, toxicity
 from orderscope.llm.exact_duplicates import drop_duplicates, mark_duplicates
 from orderscope.llm.licenses import scan_licenses
 from orderscope.llm.mixing import mix_sources
@@ -170,6 +170,32 @@ def test_edited_copies_join_one_class(spark):
     assert all(r["class_id"] == r["doc_id"] for r in found if r["doc_id"] >= 100)
 
 
+def test_pairs_within_a_large_group_are_found(spark):
+    # Invented texts: pairs that are nearly equal, each pair too far from all others.
+    rng = np.random.default_rng(6)
+    copies = []
+    for pair in range(200):
+        own = [f"t{k}" for k in range(400)]
+        for place in np.arange(0, 396, 66) + rng.integers(0, 60, 6):
+            own[place] = f"pair{pair}"
+        copies += [(2 * pair, " ".join(own)), (2 * pair + 1, " ".join([*own[:-1], f"end{pair}"]))]
+    found = near_duplicate_classes(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
+def test_similarities_equal_those_of_bags():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(list("ab"), n)) for n in (1, 3, 30, 60, 200)]
+    bags = [dict(zip(*near_duplicates.shingles(t))) for t in texts]
+    rarity = rng.random(near_duplicates.FREQUENCY_BUCKETS) + 0.5
+    every = np.arange(len(texts))
+    found = near_duplicates.similarities(texts, every, every, rarity)
+    for i, j in zip(*np.triu_indices(len(texts), 1)):
+        a, b = bags[i], bags[j]
+        low, high = (sum(pick(a.get(s, 0), b.get(s, 0)) * rarity[int(s) >> 48] for s in {*a, *b}) for pick in (min, max))
+        assert found[i, j] == pytest.approx(low / high)
+
+
 def test_license_phrases_and_statements(docs, empty):
     found = {(r["doc_id"], r["n_words"]): r["spans"] for r in scan_licenses(docs).collect()}
     spans = found[10, 10]
