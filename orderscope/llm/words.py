@@ -55,12 +55,25 @@ def word_hashes(text: bytes, gaps: np.ndarray = WHITE_SPACE, codes: np.ndarray =
     """
     data = np.frombuffer(text, dtype=np.uint8)
     found = []
+    # A word longer than a segment: its sum so far and its length.
+    held, length = np.zeros(1, np.uint64), 0
     for part, gap in _segments(data, gaps[data]):
         edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[part] * _FORWARD[: len(part)], dtype=np.uint64)])
-        found.append(mixed((sums[ends] - sums[starts]) * _BACKWARD[starts]))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        own = (sums[ends] - sums[starts]) * _BACKWARD[starts]
+        if not gap.any():
+            held, length = held + own * _power(length), length + len(part)
+            continue
+        if length and gap[0]:
+            found.append(held)
+        elif length:
+            own[:1] = held + own[:1] * _power(length)
+        held, length = np.zeros(1, np.uint64), 0
+        found.append(own)
+    if length:
+        found.append(held)
+    return mixed(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
 def lower_case_codes() -> np.ndarray:

@@ -18,6 +18,7 @@ from orderscope.llm.mixing import mix_sources
 from orderscope.llm.near_duplicates import near_duplicate_classes
 from orderscope.llm.repeated_passages import remove_repeated_passages
 from orderscope.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
+from orderscope.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, Plain string"
 LONG = " ".join(f"w{i}" for i in range(30_000))
@@ -147,6 +148,20 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_words_longer_than_a_segment_count_once(spark):
+    for size in (2**20 - 1, 2**20, 2**20 + 1, 2**21, 2**21 + 5):
+        long = b"ab" * (size // 2) + b"c" * (size % 2)
+        own = word_hashes(long)
+        assert len(own) == 1 and own != word_hashes(long[:-1] + b"d")
+        for text in (b"one " + long + b" two", b"one " + long + b"\n two "):
+            assert word_hashes(text).tolist() == [*word_hashes(b"one"), *own, *word_hashes(b"two")]
+    long = "x" * (2**20 + 5)
+    table = spark.createDataFrame([(1, passage(0, 52)), (2, f"{long} {passage(0, 52)}")], "doc_id long, text string")
+    found = {r["doc_id"]: tuple(r)[1:] for r in remove_repeated_passages(table).collect()}
+    assert found == {1: (52, 0, passage(0, 52)), 2: (53, 52, long)}
+    assert {r["doc_id"]: r["n_words"] for r in scan_licenses(table).collect()} == {1: 52, 2: 53}
+
+
 def test_near_duplicates_form_classes(docs, empty):
     found = near_duplicate_classes(docs).collect()
     assert len(found) == len(ROWS)
