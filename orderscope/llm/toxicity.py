@@ -3,7 +3,8 @@
 A disguised word ("1d!0t", "iiidiot", "i d i o t") is taken as a clean word sent through a noisy
 channel.  Each of its characters opens a few possible letters at a price; the cheapest way
 through this lattice under a character language model (Viterbi) is the restored word.
-Ordinary words have one way only and stay as they are.
+Ordinary words have one way only and stay as they are.  In a run of single characters the lattice
+also has word breaks, and the likeliest few readings count, as the borders of words are unsure.
 
 The restored words are then looked up in counts learned from labelled texts: for words and word
 beginnings, a cautious estimate of how often texts that hold them are toxic.  A logistic curve,
@@ -34,9 +35,10 @@ DISGUISES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 SUBSTITUTED, SHORTENED = -1.0, -0.5
+SPACED_READINGS = 4
 
 _SYMBOLS = "".join(map(re.escape, DISGUISES))
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\S)")
+_SPACED = re.compile(rf"(?<!\S)[^\w\s]*?([\w{_SYMBOLS}](?:[ .\-_*][\w{_SYMBOLS}]){{3,}})(?=[^\w\s]*(?:\s|$))")
 _DISGUISE = re.compile(rf"[{_SYMBOLS}]|(.)\1\1")
 _EDGES = re.compile(r"^[^\w@$!|+(]+|[^\w@$|+]+$")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -77,13 +79,15 @@ def train_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore_word(word: str, characters: np.ndarray) -> str:
-    """The likeliest clean word behind a disguised one, by Viterbi decoding.
+def likeliest_readings(word: str, characters: np.ndarray, spaced: bool = False) -> list[str]:
+    """The likeliest clean text behind a disguised word, by Viterbi decoding.
 
     ``word`` is in lower case.  Characters that can't stand for a letter are left out; runs of
-    one letter may be one or two letters.
+    one letter may be one or two letters.  If it was ``spaced`` out, words may end anywhere,
+    symbols may be punctuation, and several readings are returned, the likeliest first.
     """
-    ways: dict[tuple[int, int], tuple[float, str]] = {(_GAP, _GAP): (0.0, "")}
+    kept = SPACED_READINGS if spaced else 1
+    ways: dict[tuple[int, int], list[tuple[float, str]]] = {(_GAP, _GAP): [(0.0, "")]}
     for run in re.finditer(r"(.)\1*", word):
         letter, length = run[1], len(run[0])
         choices = DISGUISES.get(letter, letter if letter.isalpha() else "")
@@ -91,18 +95,29 @@ def restore_word(word: str, characters: np.ndarray) -> str:
         if not choices:
             continue
         options = [(c * n, price * n + (SHORTENED if n < length else 0)) for c in choices for n in {1, min(length, 2)}]
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in ways.items():
+        if spaced:
+            options += [(" " + letters, cost) for letters, cost in options]
+            if length > 1:
+                options += [(f"{before}{c} {c}", 2 * price) for c in choices for before in ("", " ")]
+            if not letter.isalnum():
+                options.append(("", SUBSTITUTED))
+        reached: dict[tuple[int, int], list[tuple[float, str]]] = {}
+        for (a, b), own in ways.items():
             for letters, cost in options:
-                state, total = (a, b), score + cost
+                state, total = (a, b), cost
                 for c in letters:
                     number = int(_NUMBERS[min(ord(c), 0x24F)])
                     total += characters[state[0], state[1], number]
                     state = (state[1], number)
-                if state not in reached or total > reached[state][0]:
-                    reached[state] = total, text + letters
-        ways = reached
-    return max((score + characters[a, b, _GAP], text) for (a, b), (score, text) in ways.items())[1]
+                reached.setdefault(state, []).extend([(score + total, text + letters) for score, text in own])
+        ways = {state: [max(found)] if kept == 1 else sorted(found, reverse=True)[:kept] for state, found in reached.items()}
+    ends = [(score + characters[a, b, _GAP], text) for (a, b), own in ways.items() for score, text in own]
+    return [text for _, text in sorted(ends, reverse=True)[:kept]]
+
+
+def restore_word(word: str, characters: np.ndarray) -> str:
+    """The likeliest clean word behind a disguised one."""
+    return likeliest_readings(word, characters)[0]
 
 
 def evidence(texts: int, toxic: int) -> float:
@@ -122,7 +137,10 @@ class ToxicityModel:
         self._known: dict[str, tuple] = {}
 
     def readings(self, written: str) -> tuple[str, ...]:
-        """One written word without punctuation and, if it is disguised, restored."""
+        """One written word without punctuation and, if it is disguised, restored; all words of a spaced-out run."""
+        if " " in written:
+            found = likeliest_readings(written.replace(" ", ""), self.characters, spaced=True)
+            return tuple(sorted({word for reading in found for word in reading.split()}))
         plain = _EDGES.sub("", written)
         if not _DISGUISE.search(plain) or not any(map(str.isalpha, plain)):
             return (plain,) if plain else ()
@@ -130,9 +148,10 @@ class ToxicityModel:
 
     @staticmethod
     def written_words(text: str) -> set[str]:
-        """Distinct words in lower case, spaced-out ones joined as well."""
+        """Distinct words in lower case, and runs of single characters with a space between any two."""
         text = text.lower()
-        return {*text.split(), *(re.sub(r"[ .\-_*]", "", spaced) for spaced in _SPACED.findall(text))}
+        runs = (" ".join(run[::2]) for run in _SPACED.findall(text))
+        return {*text.split(), *(run for run in runs if any(map(str.isalpha, run)))}
 
     @staticmethod
     def with_beginnings(word: str) -> list[str]:

@@ -261,6 +261,19 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert max(map(model.score, [None, "", *clean])) < 0.3
 
 
+def test_spaced_out_words_are_read_with_breaks_and_symbols(spark):
+    # Invented texts; the insults stand for toxic ones.
+    clean = ["the weather is kind today and we walk", "this idea is a good one for you", "it is a list of old tools"]
+    insults = ["what a moron", "you scum", "you idiot"]
+    texts = [(i, clean[i % 3] + (f" {insults[i // 5 % 3]}" if i % 5 == 0 else "") + f" number{i}", int(i % 5 == 0))
+             for i in range(300)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    for text in ("such a m o r o n", "they are s c u m.", "an i d ! 0 t again", "(i.d.i.o.t)", "i d i o t !", "i s s c u m"):
+        assert model.score(text) > 0.5, text
+    assert max(map(model.score, ["a g o o d o n e", "1 2 3 4 5", "i t i s a l i s t.", "! ! ! ! !"])) < 0.3
+
+
 def test_pipeline_handles_odd_rows(spark, docs, empty):
     for table in (docs, empty):
         kept = table
