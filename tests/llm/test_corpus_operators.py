@@ -198,6 +198,14 @@ def test_pairs_within_a_large_group_are_found(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_similar_texts_with_few_equal_samples_are_joined(spark):
+    # Invented texts with a similarity of 0.806 that agree in only 11 of 24 samples.
+    words = [f"v4752x{k}" for k in range(100)]
+    edited = [w if k not in (30, 60) else "new" for k, w in enumerate(words)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicate_classes(table).collect()} == {1}
+
+
 def test_similarities_equal_those_of_bags():
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(list("ab"), n)) for n in (1, 3, 30, 60, 200)]
