@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import orders as order_ops
-from orderscope.plans import activity, approx, cancellations, customers, delivery, mining, orders, products, quality
+from orderscope.plans import activity, approx, cancellations, costs, customers, delivery, mining, orders, products, quality
 from orderscope.plans import facts as facts_plan
 from orderscope.plans import models, refresh
 from orderscope.sources import validation
 from orderscope.sources.publish import output_root, publish_and_read
-from orderscope.sources.tables import read_tables
+from orderscope.sources.tables import read_table, read_tables
 
 
 def _published(df: DataFrame, name: str, *order_by) -> DataFrame:
@@ -221,6 +221,15 @@ def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.courier_performance(t.courier_actions, t.orders, t.user_actions)
 
 
+def cost_per_delivery_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.cost_per_delivery_daily(*(read_table(spark, tables_dir, t) for t in ("courier_costs", "courier_actions")))
+
+
+def customer_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.customer_acquisition_cost(
+        *(read_table(spark, tables_dir, t) for t in ("marketing_spend", "user_signups", "user_actions")))
+
+
 # Activity and revenue over time ---------------------------------------------------------
 
 def active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

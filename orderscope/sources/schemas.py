@@ -54,6 +54,28 @@ TABLES = {
     "courier_actions": COURIER_ACTIONS,
 }
 
+# Tables that only the cost reports read.
+COST_TABLES = {
+    "courier_costs": T.StructType([
+        T.StructField("cost_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("courier_id", T.LongType()),
+        T.StructField("cost_date", T.DateType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+    ]),
+    "marketing_spend": T.StructType([
+        T.StructField("spend_id", T.LongType()),
+        T.StructField("spend_date", T.DateType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+    ]),
+    "user_signups": T.StructType([
+        T.StructField("user_id", T.LongType()),
+        T.StructField("signup_date", T.DateType()),
+        T.StructField("channel", T.StringType()),
+    ]),
+}
+
 # Action values written by the buyer app and the courier app.
 CREATE = "create_order"
 CANCEL = "cancel_order"

@@ -15,7 +15,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference, no extra columns)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema((schemas.TABLES | schemas.COST_TABLES)[name]).parquet(table_path(tables_dir, name))
 
 
 @dataclass(frozen=True)
