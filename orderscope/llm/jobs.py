@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm import language, neighbours, tokens, toxicity
+from orderscope.llm.clusters import cluster_vectors, with_inertia
 from orderscope.llm.columns import with_word_count
 from orderscope.llm.exact_duplicates import mark_duplicates
+from orderscope.llm.fill_in_middle import output_pieces, piece_digests
 from orderscope.llm.licenses import scan_licenses
 from orderscope.llm.mixing import mix_sources
 from orderscope.llm.near_duplicates import near_duplicate_classes
 from orderscope.llm.repeated_passages import remove_repeated_passages
 from orderscope.llm.sharding import shuffle_into_shards
+from orderscope.llm.token_counts import count_tokens, load_tokenizer
 from orderscope.sources.publish import checkpoint_root
 from orderscope.sources.tables import table_path
 
@@ -61,11 +64,10 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     vocabulary = tokens.load_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = read_corpus_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", tokens.encode_text(F.col("text"), vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", tokens.decode_ids(F.col("ids"), vocabulary).alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", tokens.round_trip(F.col("text"), vocabulary).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def held_out() -> Column:
@@ -121,3 +123,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = spark.sparkContext.broadcast(toxicity.train(docs, labels))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return piece_digests(output_pieces(docs)).withColumn("key", F.col("key").cast("long")).withColumnRenamed("key", "doc_id")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16, with how tight the clusters are."""
+    clustered, centroids = cluster_vectors(read_corpus_table(spark, tables_dir, "embeddings"))
+    return with_inertia(clustered, centroids).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a window of 512 tokens."""
+    tokenizer = load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_corpus_table(spark, tables_dir, "documents").withColumn(
+        "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = count_tokens(docs, tokenizer, keep=("doc_id", "n_bytes"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)

@@ -6,8 +6,11 @@ prefix's own last token when the two are merged by rank.  A table of these last
 filled from left to right and read back from the end.  Appending bytes only adds entries,
 and after an edit the entries before it stay valid.
 
+The tokens that may end at a byte come from an automaton over the beginnings of all tokens.
+
 Texts are first cut by the vocabulary's split pattern.  Words repeat, so each worker keeps
-the ids of the latest distinct ones.  New ones are worked out in sorted order, where each
+the ids of the latest distinct ones, up to a number of bytes.  Very long texts are encoded like
+any other; equal texts have equal ids.  New ones are worked out in sorted order, where each
 takes over its predecessor's entries for the prefix that both share.
 """
 
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -25,9 +29,38 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 600_000
 CHARACTERS_AT_ONCE = 1 << 20
-CACHED_PAIRS = 1_000_000
+# Bounds of what a worker remembers: bytes of words with their ids, and pairs of tokens.
+CACHED_BYTES = 48 << 20
+CACHED_PAIRS = 400_000
+# What a remembered word takes beside its characters and ids.
+ENTRY_BYTES = 120
+
+_PIECES = regex.compile(SPLIT_PATTERN)
+_WORDS = regex.compile(r"\s*\S+|\s+")
+_IRREGULAR = re.compile(r"\s\s|\x00")
+
+
+def split_pieces(text: str) -> list[str]:
+    """``text`` cut by the split pattern; each piece is encoded by itself."""
+    return _PIECES.findall(text)
+
+
+def split_words(text: str) -> list[str]:
+    """``text`` cut before white space that follows a word, which no piece ever spans."""
+    if _IRREGULAR.search(text):
+        return _WORDS.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
+def _shared_prefixes(pieces: list[bytes]) -> list[int]:
+    """How many of its first bytes (up to 32) each piece has in common with the one before it."""
+    if not pieces:
+        return []
+    table = np.array([p[:32] for p in pieces], "S32").view(np.uint8).reshape(-1, 32)
+    sizes = np.minimum([len(p) for p in pieces], 32)
+    differ = np.concatenate([table[1:] != table[:-1], np.ones((len(pieces) - 1, 1), bool)], axis=1).argmax(axis=1)
+    return [0, *np.minimum(differ, np.minimum(sizes[1:], sizes[:-1])).tolist()]
 
 
 class PrefixEncoder:
@@ -37,20 +70,24 @@ class PrefixEncoder:
         pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        lengths: dict[bytes, set[int]] = {}
+        # Beginnings of tokens are the states of a search for all tokens that end at a byte.
+        self._states = {b"": 0}
         for token in self.ranks:
-            lengths.setdefault(token[-3:], {1, 2}).add(len(token))
-        self._lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+            for end in range(1, len(token) + 1):
+                self._states.setdefault(token[:end], len(self._states))
+        self._state_bytes = list(self._states)
+        self._next: dict[int, int] = {}
+        self._ending: dict[int, list[tuple[int, int]]] = {}
         by_id = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
-        self._sizes = np.array([len(t) for t in by_id])
+        self._token_sizes = [len(t) for t in by_id]
+        self._longest = max(self._token_sizes)
+        self._sizes = np.array(self._token_sizes)
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._bytes = np.frombuffer(b"".join(by_id), np.uint8)
         self._edges: dict[int, tuple[list[int], list[int]]] = {}
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {"": b""}
-        self._pieces = regex.compile(SPLIT_PATTERN)
-        self._words = regex.compile(r"\s*\S+|\s+")
-        self._irregular = re.compile(r"\s\s|\x00")
+        self._known_bytes = 0
 
     def edges(self, token: int) -> tuple[list[int], list[int]]:
         """The first and the last part of ``token`` while its bytes are merged by rank, oldest first.
@@ -93,61 +130,75 @@ class PrefixEncoder:
             else:
                 j += 1
 
+    def _step(self, state: int, byte: int) -> int:
+        """The longest beginning of a token that ends with ``byte`` after ``state``; remembered."""
+        found = self._state_bytes[state] + bytes([byte])
+        while found not in self._states:
+            found = found[1:]
+        self._next[state << 8 | byte] = after = self._states[found]
+        if after not in self._ending:
+            ends = (found[start:] for start in range(len(found)))
+            self._ending[after] = [(self.ranks[token], len(token)) for token in ends if token in self.ranks]
+        return after
+
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``piece``.
 
         ``known`` holds those of a prefix whose bytes are the same, from an earlier call:
         only the rest is worked out, for text appended to it or changed behind it.
         """
-        last, rank, lengths, apart = list(known or []), self.ranks.get, self._lengths.get, self._apart
-        for end in range(len(last) + 1, len(piece) + 1):
-            for length in lengths(piece[max(0, end - 3) : end], (2, 1)):
-                start = end - length
-                if start < 0 or (token := rank(piece[start:end])) is None:
-                    continue
-                if start:
-                    pair = last[start - 1] << 32 | token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        if len(apart) >= CACHED_PAIRS:
-                            apart.clear()
-                        fits = apart[pair] = self.stay_apart(last[start - 1], token)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+        last = list(known or [])
+        states = [0]
+        for byte in piece[max(0, len(last) - self._longest) : len(last)]:
+            states.append(self._next.get(states[-1] << 8 | byte) or self._step(states[-1], byte))
+        self._extend(piece[len(last) :], last, states)
         return last
 
+    def _extend(self, added: bytes, last: list[int], states: list[int]) -> None:
+        """Carry on both lists for the bytes ``added`` to a prefix."""
+        following, ending, apart = self._next.get, self._ending, self._apart
+        end, state = len(last), states[-1]
+        for byte in added:
+            state = following(state << 8 | byte) or self._step(state, byte)
+            states.append(state)
+            end += 1
+            for token, length in ending[state]:
+                if length == end:
+                    break
+                pair = last[end - length - 1] << 32 | token
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) >= CACHED_PAIRS:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(last[end - length - 1], token)
+                if fits:
+                    break
+            last.append(token)
+
     def read_back(self, last: list[int]) -> list[int]:
         """The encoding of the whole piece from its table of last tokens."""
-        ids, end = [], len(last)
+        ids, end, sizes = [], len(last), self._token_sizes
         while end:
-            ids.append(last[end - 1])
-            end -= len(self.tokens[ids[-1]])
+            token = last[end - 1]
+            ids.append(token)
+            end -= sizes[token]
         return ids[::-1]
 
-    def _chunks(self, text: str) -> list[str]:
-        """``text`` cut before white space that follows a word, which no piece ever spans."""
-        if self._irregular.search(text):
-            return self._words.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-    def _learn(self, chunks: Iterable[str]) -> None:
-        """Work out the ids of new chunks and of the pieces in them."""
-        pieces = {chunk: self._pieces.findall(chunk) for chunk in chunks}
-        new = sorted({p.encode() for found in pieces.values() for p in found if p not in self._known})
-        before, last = b"", []
-        for piece in new:
-            shared = 0
-            for a, b in zip(before, piece):
-                if a != b:
-                    break
-                shared += 1
-            before, last = piece, self.last_tokens(piece, last[:shared])
-            self._known[piece.decode()] = np.array(self.read_back(last), np.int32).tobytes()
-        for chunk, found in pieces.items():
+    def _learn(self, words: Iterable[str]) -> None:
+        """Work out the ids of new words and of the pieces in them."""
+        known = self._known
+        pieces = {word: split_pieces(word) for word in words}
+        new = sorted({p.encode() for found in pieces.values() for p in found if p not in known})
+        last, states = [], [0]
+        for piece, shared in zip(new, _shared_prefixes(new)):
+            del last[shared:], states[shared + 1 :]
+            self._extend(piece[shared:], last, states)
+            ids = known[piece.decode()] = array("i", self.read_back(last)).tobytes()
+            self._known_bytes += len(piece) + len(ids) + ENTRY_BYTES
+        for word, found in pieces.items():
             if len(found) > 1:
-                self._known[chunk] = b"".join([self._known[p] for p in found])
+                ids = known[word] = b"".join([known[p] for p in found])
+                self._known_bytes += len(word) + len(ids) + ENTRY_BYTES
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of every text."""
@@ -155,15 +206,17 @@ class PrefixEncoder:
         while start < len(texts):
             cut, size = [], 0
             while start < len(texts) and size < CHARACTERS_AT_ONCE:
-                cut.append(self._chunks(texts[start]))
+                cut.append(split_words(texts[start]))
                 size += len(texts[start])
                 start += 1
             self._learn(set().union(*cut).difference(self._known))
             known = self._known
-            for chunks in cut:
-                yield np.frombuffer(b"".join([known[c] for c in chunks]), np.int32)
-            if len(known) > CACHED_CHUNKS:
-                self._known = {"": b""}
+            for words in cut:
+                yield np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+            if self._known_bytes > CACHED_BYTES:
+                # The words of the latest texts stay: the common ones are among them.
+                self._known = {"": b""} | {w: known[w] for words in cut for w in words}
+                self._known_bytes = sum(len(w) + len(ids) + ENTRY_BYTES for w, ids in self._known.items())
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
@@ -192,15 +245,22 @@ def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _id_lists(encoder: PrefixEncoder, texts: pa.Array) -> pa.ListArray:
+    parts = list(encoder.encode([t or "" for t in texts.to_pylist()]))
+    offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+
+
+def _decoded(encoder: PrefixEncoder, lists: pa.ListArray) -> pa.Array:
+    return pa.array([None if x.values is None else encoder.decode(x.values.to_numpy()) for x in lists], pa.binary())
+
+
 def encode_text(text: Column, vocabulary: Broadcast) -> Column:
     """Token ids of ``text`` as an array of ints; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        parts = list(encoder.encode([t or "" for t in texts.to_pylist()]))
-        offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+        return _id_lists(_encoder(vocabulary), texts)
 
     return ids(text)
 
@@ -210,7 +270,21 @@ def decode_ids(ids: Column, vocabulary: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array([None if x.values is None else encoder.decode(x.values.to_numpy()) for x in lists], pa.binary())
+        return _decoded(_encoder(vocabulary), lists)
 
     return data(ids)
+
+
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """A struct of ``ids``, as ``encode_text`` gives them, and ``decoded``, the bytes that they stand for.
+
+    Both come from one function, so no text is encoded twice.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(vocabulary)
+        ids = _id_lists(encoder, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(encoder, ids)], ["ids", "decoded"])
+
+    return both(text)
