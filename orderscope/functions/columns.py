@@ -128,3 +128,18 @@ def labels(*checks: tuple[Column, str]) -> Column:
     """Array of the labels whose condition holds (for one-row-per-issue reports)."""
     arr = F.array(*[F.when(cond, F.lit(name)) for cond, name in checks])
     return F.filter(arr, lambda x: x.isNotNull())
+
+
+_EPOCH = "1970-01-01 00:00:00"
+DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
+
+
+def wall_micros(t: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, whatever the session's time zone."""
+    return ((col(t) - ntz(_EPOCH)).cast("decimal(24,6)") * 1_000_000).cast("long")
+
+
+def from_wall_micros(micros: ColumnOrName) -> Column:
+    """The zone-less time that ``wall_micros`` turned into ``micros``."""
+    return ntz(_EPOCH) + F.make_dt_interval(secs=(col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import orders as order_ops
-from orderscope.plans import activity, approx, cancellations, costs, customers, delivery, mining, orders, products, quality
+from orderscope.plans import activity, approx, backtest, cancellations, costs, cube, customers, delivery, funnel, metrics, mining, orders
+from orderscope.plans import prices, products, quality, repurchases, workload
 from orderscope.plans import facts as facts_plan
 from orderscope.plans import models, refresh
 from orderscope.sources import validation
@@ -107,6 +108,17 @@ def product_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_daily_sales(t.orders, t.user_actions, t.products)
 
 
+def product_repurchase_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return repurchases.product_repurchase_rates(t.orders, t.user_actions)
+
+
+def revenue_at_sale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    history = read_table(spark, tables_dir, "product_price_history")
+    return prices.revenue_at_sale_prices(t.orders, t.user_actions, t.products, history)
+
+
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return products.approx_top_products(t.orders, t.user_actions)
@@ -161,6 +173,11 @@ def basket_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.basket_price_bands(t.orders, t.user_actions, t.products, t.users)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return _published(cube.sales_cube(t.orders, t.user_actions, t.products, t.users), "sales_cube")
+
+
 def largest_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     df = customers.largest_orders_report(t.orders, t.user_actions, t.courier_actions, t.users, t.couriers)
@@ -221,6 +238,19 @@ def courier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.courier_performance(t.courier_actions, t.orders, t.user_actions)
 
 
+def order_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return funnel.order_funnel_daily(t.user_actions, t.courier_actions)
+
+
+def peak_open_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.peak_open_deliveries(read_tables(spark, tables_dir).courier_actions)
+
+
+def courier_utilization_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.courier_utilization_daily(read_tables(spark, tables_dir).courier_actions)
+
+
 def cost_per_delivery_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.cost_per_delivery_daily(*(read_table(spark, tables_dir, t) for t in ("courier_costs", "courier_actions")))
 
@@ -267,6 +297,14 @@ def ltv_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.ltv_cohorts(t.orders, t.user_actions, t.products)
 
 
+def key_metrics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    df = metrics.key_metrics_daily(
+        t.orders, t.user_actions, t.courier_actions, t.products,
+        read_table(spark, tables_dir, "courier_costs"), read_table(spark, tables_dir, "marketing_spend"))
+    return _published(df, "key_metrics_daily", "metric_date")
+
+
 # Approximate quantiles ------------------------------------------------------------------
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,6 +401,11 @@ def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.delivery_time_model(t.courier_actions, t.orders, t.user_actions)
 
 
+def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return backtest.model_backtest(t.orders, t.user_actions, t.courier_actions)
+
+
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return models.product_recommendations(t.orders, t.user_actions, t.products, t.users)

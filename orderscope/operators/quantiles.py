@@ -1,68 +1,50 @@
-"""Exact continuous percentiles that do not gather every distinct value in one task.
+"""Exact continuous percentiles, of a whole column or per group, that never sort it in one task.
 
-``percentile`` keeps a map of every distinct value and merges the maps in one task, which
-is fine for small integer domains (basket sizes, minutes) but not for money.  Here an
-approximate sketch first brackets the wanted rank; only values inside the bracket are
-grouped and ranked exactly.  The sketch's rank error is at most N / accuracy, and the
-bracket is 50 times wider, so it always holds the two values that are interpolated.
-Below ``small_n`` rows the bracket is simply the whole range.
+Equal values are counted together and range-partitioned, so partitions follow each other in order.
+One small row per group and partition tells how many values lie before it; only the partitions
+that hold the two wanted ranks are then ranked value by value.  The largest piece of work is one range
+partition, for one huge group as for many small ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ACCURACY = 100_000
-_MARGIN = 50.0 / _ACCURACY
-# Fewest rows for which the bracket spans at least four ranks on each side of the wanted
-# position (the sketch's own rank error is then under 0.1 of a rank).
-_MIN_BRACKETED = int(4 / _MARGIN)
+from orderscope.sources.publish import checkpoint_root
 
 
-def exact_percentile(df: DataFrame, column: str, q: float, small_n: int = 100_000) -> DataFrame:
-    """One row, one column ``value``: the continuous ``q``-quantile of ``column``.
+def exact_percentile(df: DataFrame, column: str, q: float, by: Sequence[str] = ()) -> DataFrame:
+    """``by`` and ``value``: the continuous ``q``-quantile of ``column`` in each group.
 
-    Linear interpolation at position ``q * (N - 1)`` of the sorted non-NULL values, as a
-    double; NULL when there is no value.  Below ``small_n`` rows (never fewer than the
-    number the bracket needs to be safe) the bracket is the whole range.
+    Linear interpolation at position ``q * (N - 1)`` of the sorted non-NULL values, as a double.
+    Groups without a value have no row; without ``by`` there is always one row, NULL if empty.
     """
-    small_n = max(small_n, _MIN_BRACKETED)
-    x = df.select(F.col(column).alias("x")).filter(F.col("x").isNotNull())
-    lo_q, hi_q = max(0.0, q - _MARGIN), min(1.0, q + _MARGIN)
-    sketch = x.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-        F.percentile_approx("x", [lo_q, hi_q], _ACCURACY).alias("b"),
-    ).select(
-        "n",
-        F.when(F.col("n") < small_n, F.col("x_min")).otherwise(F.col("b")[0]).alias("lo"),
-        F.when(F.col("n") < small_n, F.col("x_max")).otherwise(F.col("b")[1]).alias("hi"),
-        (F.lit(q) * (F.col("n") - 1)).alias("pos"),
-    )
-    xb = x.crossJoin(F.broadcast(sketch))
-    # One grouping pass: values inside the bracket keep their own group, every value below
-    # it falls into one NULL-keyed group (which sorts first), values above it are dropped.
-    cand = (
-        xb.filter(F.col("x") <= F.col("hi"))
-        .select(F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x"))
-        .groupBy("x")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    # The bracket holds about a thousandth of the values, fewer once equal values are
-    # grouped, so one ordered window over it stays small.
-    w = Window.orderBy(F.col("x").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        cand.crossJoin(F.broadcast(sketch.select("pos")))
-        .withColumn("end", F.sum("c").over(w))
-        .withColumn("start", F.col("end") - F.col("c"))
-    )
-    k = F.floor(F.col("pos"))
-    lower = F.min(F.when((F.col("start") <= k) & (k < F.col("end")), F.col("x")))
-    upper = F.min(F.when((F.col("start") <= k + 1) & (k + 1 < F.col("end")), F.col("x")))
-    picked = ranked.agg(lower.alias("lo_v"), upper.alias("hi_v"), F.first("pos").alias("pos"))
-    frac = F.col("pos") - F.floor(F.col("pos"))
-    lo_v = F.col("lo_v").cast("double")
-    hi_v = F.coalesce(F.col("hi_v"), F.col("lo_v")).cast("double")
-    return picked.select((lo_v + frac * (hi_v - lo_v)).alias("value"))
+    checkpoint_root(df.sparkSession)
+    by = list(by)
+    counted = df.select(*by, F.col(column).alias("x")).filter("x IS NOT NULL").groupBy(*by, "x").agg(
+        F.count(F.lit(1)).alias("c"))
+    # The partition of a value must not change between the two uses below.
+    placed = counted.repartitionByRange(*by, "x").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = placed.groupBy(*by, "part").agg(F.sum("c").alias("held"))
+    group = Window.partitionBy(*by)
+    parts = parts.select(
+        *by, "part", "held", F.sum("held").over(group.orderBy("part")).alias("upto"),
+        (F.lit(q) * (F.sum("held").over(group) - 1)).alias("pos"))
+    k = F.floor("pos")
+    wanted = parts.filter((F.col("upto") > k) & (F.col("upto") - F.col("held") <= k + 1)).select(
+        *[F.col(b).alias(f"_{b}") for b in by], F.col("part").alias("_part"),
+        (F.col("upto") - F.col("held")).alias("before"), "pos")
+    same: Column = reduce(lambda a, b: a & b, [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in by], F.col("part") == F.col("_part"))
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy(*by, "part").orderBy("x"))
+    ranked = placed.join(wanted, same).withColumn("end", upto).withColumn("start", F.col("end") - F.col("c"))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("x").cast("double")))
+
+    picked = ranked.groupBy(*by).agg(at(k).alias("low"), at(k + 1).alias("high"), F.first("pos").alias("pos"))
+    step = F.coalesce(F.col("high"), F.col("low")) - F.col("low")
+    return picked.select(*by, (F.col("low") + (F.col("pos") - k) * step).alias("value"))

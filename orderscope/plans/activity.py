@@ -73,7 +73,7 @@ def approx_distinct_buyers_daily(user_actions: DataFrame, rsd: float = 0.01) ->
     ).orderBy("activity_date")
 
 
-def _order_day_facts(orders: DataFrame, user_actions: DataFrame, products: DataFrame) -> DataFrame:
+def order_day_facts(orders: DataFrame, user_actions: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct order: date, live flag and price (NULL if nothing priced)."""
     d = with_cancel_flag(distinct_orders(orders), user_actions)
     prices = priced_baskets(d.select("order_id", "product_ids"), products).select("order_id", "order_price")
@@ -85,7 +85,11 @@ def _order_day_facts(orders: DataFrame, user_actions: DataFrame, products: DataF
 
 def daily_trends(orders: DataFrame, user_actions: DataFrame, products: DataFrame) -> DataFrame:
     """Per creation day: orders, live orders, revenue of live orders and average order value."""
-    f = _order_day_facts(orders, user_actions, products)
+    return trends_of(order_day_facts(orders, user_actions, products))
+
+
+def trends_of(f: DataFrame) -> DataFrame:
+    """``daily_trends`` from the rows of ``order_day_facts``."""
     live_price = F.when(F.col("live"), F.col("order_price"))
     agg = f.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -125,7 +129,11 @@ def arpu_daily(orders: DataFrame, user_actions: DataFrame, products: DataFrame)
 
     Revenue and paying users are dated by order creation; active users by action time.
     """
-    f = _order_day_facts(orders, user_actions, products)
+    return arpu_of(order_day_facts(orders, user_actions, products), user_actions)
+
+
+def arpu_of(f: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """``arpu_daily`` from the rows of ``order_day_facts``."""
     rev = f.groupBy("order_date").agg(
         F.coalesce(F.sum(F.when(F.col("live"), F.col("order_price"))), F.lit(0))
         .cast("decimal(22,2)").alias("revenue")
@@ -214,10 +222,15 @@ def ltv_cohorts(orders: DataFrame, user_actions: DataFrame, products: DataFrame)
     Revenue is reduced to one row per (buyer, day) before it meets the cohorts, so the
     join on ``user_id`` carries at most one row per buyer and day.
     """
+    return ltv_of(order_day_facts(orders, user_actions, products), user_actions)
+
+
+def ltv_of(facts: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """``ltv_cohorts`` from the rows of ``order_day_facts``."""
     cohort = user_actions.filter(F.col("action") == CREATE).groupBy("user_id").agg(
         F.to_date(F.min("time")).alias("cohort_date")
     )
-    f = _order_day_facts(orders, user_actions, products).filter("live").select(
+    f = facts.filter("live").select(
         "order_id", "order_date", "order_price"
     )
     credit = f.join(order_buyers(user_actions), "order_id").groupBy("user_id", "order_date").agg(
@@ -227,7 +240,7 @@ def ltv_cohorts(orders: DataFrame, user_actions: DataFrame, products: DataFrame)
         "cohort_date", F.datediff("order_date", "cohort_date").cast("int").alias("day_number")
     ).agg(F.sum("rev").alias("rev"))
     sizes = cohort.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = orders.agg(F.to_date(F.max("creation_time")).alias("last_date"))
+    last = facts.agg(F.max("order_date").alias("last_date"))
     grid = sizes.crossJoin(F.broadcast(last)).filter(F.col("last_date") >= F.col("cohort_date")).select(
         "cohort_date", "cohort_size",
         F.explode(F.sequence(F.lit(0), F.datediff("last_date", "cohort_date"))).alias("day_number"),

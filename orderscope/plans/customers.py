@@ -112,6 +112,11 @@ def _receipt_rows(orders: DataFrame, user_actions: DataFrame, products: DataFram
 _RECEIPT_COLUMNS = ("order_id", "user_id", "order_price", "order_size", "product_names")
 
 
+def dated_receipts(orders: DataFrame, user_actions: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """The receipts of known buyers with the ``creation_time`` of their orders, in no order."""
+    return _receipt_rows(orders, user_actions, products, users, known_only=True)
+
+
 def order_receipts(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
                    users: DataFrame) -> DataFrame:
     """One priced receipt per live order and known buyer: price, item count, item names."""
@@ -190,8 +195,8 @@ def user_spend_stats(orders: DataFrame, user_actions: DataFrame, products: DataF
     """One row: mean, median and range of orders per buyer and of spend per buyer.
 
     Orders per buyer take few distinct values, so Spark's exact ``percentile`` is cheap;
-    the median of spend uses the bracketed exact percentile, which never gathers every
-    distinct amount in one task.
+    the median of spend uses ``exact_percentile``, which never gathers every distinct amount
+    in one task.
     """
     spend = _spend(_receipt_rows(orders, user_actions, products, users, known_only=True))
     base = spend.agg(

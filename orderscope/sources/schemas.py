@@ -54,8 +54,13 @@ TABLES = {
     "courier_actions": COURIER_ACTIONS,
 }
 
-# Tables that only the cost reports read.
+# Tables that only the cost and price reports read.
 COST_TABLES = {
+    "product_price_history": T.StructType([
+        T.StructField("product_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("price", T.DecimalType(12, 2)),
+    ]),
     "courier_costs": T.StructType([
         T.StructField("cost_id", T.LongType()),
         T.StructField("order_id", T.LongType()),

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("products", "users", "couriers", "delivery_orders", "user_actions", "courier_actions")
+TABLES = ("products", "users", "couriers", "delivery_orders", "user_actions", "courier_actions", "product_price_history")
 
 
 def norm(v):
