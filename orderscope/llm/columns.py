@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,14 @@ def with_word_count(df: DataFrame, text: str, name: str) -> DataFrame:
         with_single_spaced(df, text, plain).withColumn(plain, F.trim(plain))
         .withColumn(name, F.when(F.octet_length(plain) == 0, F.lit(0)).otherwise(gaps + 1).cast("long")).drop(plain)
     )
+
+
+def send_few_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Python functions get at most ``rows`` rows at once, for the rest of the session.
+
+    Spark's usual 10,000 suit numbers; so many long texts would fill the memory of a worker and of
+    the executor beside it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)

@@ -10,6 +10,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.llm.columns import send_few_texts
+
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 TRAINING_ROWS = 8_192
@@ -82,6 +84,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     time: the rows whose keys have the smallest hashes.  Ids are chosen before any text is read.
     The model holds one number for each language and bucket.
     """
+    send_few_texts(labelled.sparkSession)
     usable = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & F.col(key).isNotNull())
     chosen = usable.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(rows).distinct()
     sample = usable.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))

@@ -22,6 +22,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.llm.columns import send_few_texts
 from orderscope.llm.rare import flag_possible, key_bits
 from orderscope.llm.words import mixed, window_hashes, word_hashes
 from orderscope.operators.components import connected_components
@@ -32,7 +33,7 @@ SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
 BLOCK_TEXTS = 256
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15
@@ -141,7 +142,7 @@ def similarities(texts: list[str], left: np.ndarray, right: np.ndarray, rarity:
 
 
 def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
-    """``doc, row_key, size, text_key, bands``; texts with the same words have the same key, texts without words none."""
+    """``doc, row_key, copy, size, text_key, bands``; texts with the same words have the same key, texts without words none."""
     @F.pandas_udf("text_key long, bands array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -156,8 +157,9 @@ def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
             rows.append((whole, band_keys(samples).view(np.int64)))
         return pd.DataFrame(rows, columns=["text_key", "bands"]).astype({"text_key": "Int64"})
 
-    return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), F.octet_length("text").alias("size"),
-                       sign(F.col("text")).alias("s")).select("doc", "row_key", "size", "s.*")
+    return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), F.monotonically_increasing_id().alias("copy"),
+                       F.octet_length("text").alias("size"), sign(F.col("text")).alias("s")).select(
+        "doc", "row_key", "copy", "size", "s.*")
 
 
 def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -247,12 +249,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Rows are in one class if a chain of texts of at least ``similarity`` joins them; texts with
     the same words are always in one.  ``class_id`` is the smallest key of the class, which is the
-    row that is ``kept``.  Null and empty texts are alone, with their own key.  Null keys come
+    row that is ``kept``; of repeated rows one is.  Null and empty texts are alone, with their own key.  Null keys come
     last and are never compared as equal to another row's.  ``row_key`` is the hash of key and
     text.  An empty table gives an empty result; other columns are left out.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    send_few_texts(spark)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rarity = spark.sparkContext.broadcast(shingle_rarity(docs, "text"))
     signed = _signatures(docs, rarity).checkpoint()
@@ -262,10 +265,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         "label", F.coalesce("component", "text_key")).checkpoint()
     alone = labelled.filter("label IS NULL").select(
         "doc", F.col("doc").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "row_key")
-    first = F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "row_key"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "copy"))
     classes = labelled.filter("label IS NOT NULL").groupBy("label").agg(
         first.alias("first"), F.count(F.lit(1)).alias("class_size"))
     grouped = labelled.join(classes, "label").select(
         "doc", F.col("first.doc").alias("class_id"), "class_size",
-        (F.col("row_key") == F.col("first.row_key")).alias("kept"), "row_key")
+        (F.col("copy") == F.col("first.copy")).alias("kept"), "row_key")
     return alone.unionByName(grouped).withColumnRenamed("doc", key)

@@ -28,6 +28,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from orderscope.llm.columns import send_few_texts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARACTERS_AT_ONCE = 1 << 20
 # Bounds of what a worker remembers: bytes of words with their ids, and pairs of tokens.
@@ -241,6 +243,7 @@ def _encoder(vocabulary: Broadcast) -> PrefixEncoder:
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The rank file at ``path``, sent to every executor once; its size doesn't grow with data."""
+    send_few_texts(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 

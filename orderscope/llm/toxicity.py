@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -38,11 +39,62 @@ SUBSTITUTED, SHORTENED = -1.0, -0.5
 SPACED_READINGS = 4
 
 _SYMBOLS = "".join(map(re.escape, DISGUISES))
-_SPACED = re.compile(rf"(?<!\S)[^\w\s]*?([\w{_SYMBOLS}](?:[ .\-_*][\w{_SYMBOLS}]){{3,}})(?=[^\w\s]*(?:\s|$))")
+# Four single characters in a row: without them no run of spaced-out characters needs to be looked for.
+_SINGLES = re.compile(r"\S[ .\-_*]\S[ .\-_*]\S[ .\-_*]\S")
+_UNITS, _BREAKS = re.compile(rf"[\w{_SYMBOLS}]+"), re.compile(r"[.\-_*]*")
+_FIRST_KEPT, _LAST_KEPT = re.compile(r"[\w@$!|+(]"), re.compile(r"[\w@$|+]")
+_WORD = re.compile(r"\w")
 _DISGUISE = re.compile(rf"[{_SYMBOLS}]|(.)\1\1")
-_EDGES = re.compile(r"^[^\w@$!|+(]+|[^\w@$|+]+$")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _OTHER, _GAP, _KINDS = 26, 27, 28
+_SCORE = itemgetter(0)
+
+
+def without_edges(word: str, first: re.Pattern = _WORD, last: re.Pattern = _WORD) -> str:
+    """``word`` from the first character that ``first`` matches to the last one that ``last`` matches."""
+    begin = first.search(word)
+    end = last.search(word[::-1])
+    return word[begin.start() : len(word) - end.start()] if begin and end else ""
+
+
+def spaced_runs(text: str) -> list[str]:
+    """The characters of each run of at least four single ones with a space or one of ``.-_*`` between any two.
+
+    A run ends at other white space and at the first longer word.  Punctuation around it doesn't
+    belong to it.  Takes time in proportion to the text.
+    """
+    if not _SINGLES.search(text):
+        return []
+
+    def single(word: str) -> bool:
+        return len(word) % 2 == 1 and bool(_UNITS.fullmatch(word[::2]) and _BREAKS.fullmatch(word[1::2]))
+
+    found: list[str] = []
+    run: list[str] = []
+
+    def finish() -> None:
+        characters = " ".join(run)[::2]
+        if len(characters) >= 4:
+            found.append(characters)
+        run.clear()
+
+    for part in re.split(r"[^\S ]| (?= )", text):
+        for word in part.split(" "):
+            if single(word):
+                run.append(word)
+                continue
+            core = without_edges(word)
+            if run and core and word.startswith(core) and single(core):
+                run.append(core)
+                finish()
+                continue
+            finish()
+            if core and single(core):
+                run.append(core)
+                if not word.endswith(core):
+                    finish()
+        finish()
+    return found
 
 
 def _letter_numbers() -> np.ndarray:
@@ -87,7 +139,8 @@ def likeliest_readings(word: str, characters: np.ndarray, spaced: bool = False)
     symbols may be punctuation, and several readings are returned, the likeliest first.
     """
     kept = SPACED_READINGS if spaced else 1
-    ways: dict[tuple[int, int], list[tuple[float, str]]] = {(_GAP, _GAP): [(0.0, "")]}
+    # A reading is its score and its letters as links back to the start, so that long words take linear time.
+    ways: dict[tuple[int, int], list[tuple[float, tuple]]] = {(_GAP, _GAP): [(0.0, ())]}
     for run in re.finditer(r"(.)\1*", word):
         letter, length = run[1], len(run[0])
         choices = DISGUISES.get(letter, letter if letter.isalpha() else "")
@@ -101,7 +154,7 @@ def likeliest_readings(word: str, characters: np.ndarray, spaced: bool = False)
                 options += [(f"{before}{c} {c}", 2 * price) for c in choices for before in ("", " ")]
             if not letter.isalnum():
                 options.append(("", SUBSTITUTED))
-        reached: dict[tuple[int, int], list[tuple[float, str]]] = {}
+        reached: dict[tuple[int, int], list[tuple[float, tuple]]] = {}
         for (a, b), own in ways.items():
             for letters, cost in options:
                 state, total = (a, b), cost
@@ -109,10 +162,19 @@ def likeliest_readings(word: str, characters: np.ndarray, spaced: bool = False)
                     number = int(_NUMBERS[min(ord(c), 0x24F)])
                     total += characters[state[0], state[1], number]
                     state = (state[1], number)
-                reached.setdefault(state, []).extend([(score + total, text + letters) for score, text in own])
-        ways = {state: [max(found)] if kept == 1 else sorted(found, reverse=True)[:kept] for state, found in reached.items()}
+                reached.setdefault(state, []).extend([(score + total, (letters, text)) for score, text in own])
+        ways = {state: [max(found, key=_SCORE)] if kept == 1 else sorted(found, key=_SCORE, reverse=True)[:kept]
+                for state, found in reached.items()}
     ends = [(score + characters[a, b, _GAP], text) for (a, b), own in ways.items() for score, text in own]
-    return [text for _, text in sorted(ends, reverse=True)[:kept]]
+    return [_spelled(text) for _, text in sorted(ends, key=_SCORE, reverse=True)[:kept]]
+
+
+def _spelled(links: tuple) -> str:
+    parts = []
+    while links:
+        letters, links = links
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
 def restore_word(word: str, characters: np.ndarray) -> str:
@@ -141,7 +203,7 @@ class ToxicityModel:
         if " " in written:
             found = likeliest_readings(written.replace(" ", ""), self.characters, spaced=True)
             return tuple(sorted({word for reading in found for word in reading.split()}))
-        plain = _EDGES.sub("", written)
+        plain = without_edges(written, _FIRST_KEPT, _LAST_KEPT)
         if not _DISGUISE.search(plain) or not any(map(str.isalpha, plain)):
             return (plain,) if plain else ()
         return plain, restore_word(plain, self.characters)
@@ -150,7 +212,7 @@ class ToxicityModel:
     def written_words(text: str) -> set[str]:
         """Distinct words in lower case, and runs of single characters with a space between any two."""
         text = text.lower()
-        runs = (" ".join(run[::2]) for run in _SPACED.findall(text))
+        runs = (" ".join(run) for run in spaced_runs(text))
         return {*text.split(), *(run for run in runs if any(map(str.isalpha, run)))}
 
     @staticmethod
@@ -176,7 +238,7 @@ class ToxicityModel:
         written = self.written_words(text)
         hits = set(map(self._known.get, written))
         if None in hits:
-            hits = {self._known.get(w) or self._suspicious(w) for w in written}
+            hits = {self._suspicious(w) if (known := self._known.get(w)) is None else known for w in written}
         total = 0.0
         for features in hits:
             if features:
