@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderscope.functions.columns import elapsed_minutes
+from orderscope.functions.columns import elapsed_minutes, from_wall_micros, wall_micros
 from orderscope.operators.orders import cancelled_orders, order_sizes
 from orderscope.sources import schemas
 from orderscope.streaming.changelog import changelog_writer, read_latest
@@ -198,19 +198,19 @@ def hourly_cancels_stream(spark: SparkSession, source: str, checkpoint: str, tab
     sink log makes each hour appear exactly once.
     """
     actions = read_stream(spark, source, schemas.USER_ACTIONS, files_per_batch)
-    # A watermark needs a TIMESTAMP column; the log's wall-clock times are cast to one in
-    # the session time zone and the hour bounds are cast back, so the output stays local.
+    # A watermark needs a TIMESTAMP column.  The log's wall-clock times are counted from the epoch
+    # and back, so no time zone or clock change moves a row to another hour.
     cancels = (
         actions.filter(F.col("action") == schemas.CANCEL)
-        .withColumn("event_time", F.col("time").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_micros(wall_micros("time")))
         .withWatermark("event_time", lateness)
         # Keying on the event time lets the watermark drop old keys from the dedup state.
         .dropDuplicates(["order_id", "user_id", "action", "event_time"])
         .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("cancels"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            from_wall_micros(F.unix_micros("w.start")).alias("window_start"),
+            from_wall_micros(F.unix_micros("w.end")).alias("window_end"),
             "cancels",
         )
     )
