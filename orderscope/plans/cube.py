@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.columns import age_years
 from orderscope.plans import customers
 from orderscope.plans.sql_common import CANCELLED_CTE, LIVE_CTE, ORDERS_CTE, with_
+from orderscope.sources.publish import checkpoint_root
 
 
 def _every_total(*dimensions: str) -> F.Column:
@@ -33,7 +34,10 @@ def sales_cube(orders: DataFrame, user_actions: DataFrame, products: DataFrame,
     people = users.select(
         "user_id", customers.age_band(age_years("birth_date", F.lit(dt.date.fromisoformat(as_of)))).alias("group_age"),
         F.coalesce("sex", F.lit(customers.NOT_SPECIFIED)).alias("sex"))
-    rows = receipts.select("order_id", "user_id", "order_price", F.to_date("creation_time").alias("order_date")).join(people, "user_id")
+    # Three counts start from the receipts, so they are priced once and kept as narrow rows.
+    checkpoint_root(orders.sparkSession)
+    rows = receipts.select("order_id", "user_id", "order_price", F.to_date("creation_time").alias("order_date")).join(
+        people, "user_id").checkpoint()
     rows = rows.withColumn("total", F.explode(_every_total("group_age", "sex"))).select(
         "order_id", "user_id", "order_price", "order_date", "total.*")
     keys = ["order_date", "group_age", "sex"]

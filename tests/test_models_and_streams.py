@@ -32,8 +32,8 @@ def test_t_approaches_the_normal_distribution():
         for freedom in (1e8, 1e10, 1e12, 1e15):
             assert student_t_two_sided_p_value(t, freedom) == pytest.approx(normal, abs=1e-8)
         # Both ways of working it out agree where they meet, as does their distance from the normal probability.
-        below, above = (student_t_two_sided_p_value(t, freedom) - normal for freedom in (1e6, 1e6 + 1))
-        assert below > 0 and below == pytest.approx(above, abs=2e-9)
+        below, above = (student_t_two_sided_p_value(t, freedom) - normal for freedom in (1e5, 1e5 + 0.1))
+        assert below > 0 and below == pytest.approx(above, abs=1e-9)
 
 
 def test_clock_changes_move_no_cancel_to_another_hour(spark, tmp_path):
