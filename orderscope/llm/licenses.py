@@ -3,8 +3,8 @@
 Every pair of consecutive words of a document is joined with the places where the pair stands
 in a set of license statements.  A hit votes for a diagonal, the distance between both places;
 a statement that is quoted whole puts all its votes on one diagonal, one with words added or
-left out on a few neighbouring ones.  Neighbouring diagonals are merged into spans, and a span
-counts if it holds enough of its statement.
+left out on a few neighbouring ones.  Neighbouring diagonals are merged into spans.  A span counts
+if it holds the statement's words but for a few, and all of those that name the license.
 """
 
 from __future__ import annotations
@@ -26,18 +26,27 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
-# Statements of which small changes are allowed: label, words.
+# Statements of which small changes are allowed: label, words, and the words that must stay as they name the
+# license.  Such a word counts as found beside an unchanged neighbour.
 STATEMENTS = (
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache 2"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", ""),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "nc 4"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+            "license as published by the free software foundation", "general"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general 3"),
+    ("gpl-3.0", "licensed under the gnu general public license 3", "gnu general 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ""),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction", ""),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
 )
 
-COVERAGE = 0.8
+# How many words of a statement may be missing or changed: two, or a tenth if that is more.
+CHANGED_WORDS, CHANGED_SHARE = 2, 0.1
 SLACK = 2
 GRAM = 2
 ROWS_AT_ONCE = 1 << 18
@@ -75,12 +84,14 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _statement_places(docs: DataFrame) -> DataFrame:
     """Where each pair of words stands in the statements; a few hundred rows."""
     found = []
-    for number, (label, words, exact) in enumerate(
-            [(*p, True) for p in PHRASES] + [(*s, False) for s in STATEMENTS]):
-        grams = _grams(words)[1].view(np.int64).tolist()
-        found += [(g, number, label, exact, at, len(grams)) for at, g in enumerate(grams)]
+    for number, (label, text, needed) in enumerate([(*p, p[1]) for p in PHRASES] + list(STATEMENTS)):
+        exact, words = number < len(PHRASES), text.split()
+        changes = 0 if exact else max(CHANGED_WORDS, int(CHANGED_SHARE * len(words)))
+        places = [words.index(word) for word in needed.split()]
+        found += [(g, number, label, exact, at, len(words), changes, places)
+                  for at, g in enumerate(_grams(text)[1].view(np.int64).tolist())]
     return docs.sparkSession.createDataFrame(
-        found, "gram long, statement int, label string, exact boolean, at int, grams int")
+        found, "gram long, statement int, label string, exact boolean, at int, size int, changes int, needed array<int>")
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,7 +110,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     hits = places.withColumn("gram", F.when(~is_text, F.col("gram"))).join(
         F.broadcast(_statement_places(docs)), "gram", "left").filter(F.col("statement").isNotNull() | is_text)
     text_columns = ["row", "key", "n_words"]
-    statement_columns = ["statement", "label", "exact", "grams"]
+    statement_columns = ["statement", "label", "exact", "size", "changes", "needed"]
     diagonals = (
         hits.repartition("row")
         .groupBy(*text_columns, *statement_columns, (F.col("place") - F.col("at")).alias("diagonal"))
@@ -110,11 +121,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spans = (
         diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(own))
         .groupBy(*text_columns, *statement_columns, "span")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
-             F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("coverage", F.col("found") / F.col("grams"))
+        .agg(F.flatten(F.collect_list("at")).alias("at"), F.min("start").alias("start"), F.max("end").alias("end"))
+        # Each pair that is found stands for two words of the statement.
+        .withColumn("held", F.array_union("at", F.transform("at", lambda x: x + 1)))
+        .withColumn("coverage", F.size("held") / F.col("size"))
     )
-    enough = F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE)
+    enough = (F.size("held") >= F.col("size") - F.col("changes")) & (F.size(F.array_except("needed", "held")) == 0)
     span = F.struct("label", "exact", "start", (F.col("end") - F.col("start") + GRAM).alias("words"), "coverage")
     return spans.groupBy(*text_columns).agg(F.collect_list(F.when(enough, span)).alias("spans")).select(
         F.col("key").alias(key), "n_words", "spans")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderscope.llm import clusters, fill_in_middle, jobs, token_counts, toxicity
+from orderscope.llm import clusters, fill_in_middle, jobs, licenses, token_counts, toxicity
 from orderscope.llm.near_duplicates import near_duplicate_classes
 
 UNITS = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -130,6 +130,26 @@ def test_one_of_repeated_rows_is_kept(spark):
     assert sorted((r["doc_id"], r["kept"]) for r in found) == [(1, False), (1, True), (2, True)]
 
 
+def test_one_changed_added_or_missing_word_keeps_the_license(spark):
+    rows, want = [], {}
+    for label, text, needed in licenses.STATEMENTS:
+        words = text.split()
+        for at, word in enumerate(words):
+            edits = [words[:at] + ["added"] + words[at:]] if at else []
+            if word not in needed.split():
+                edits += [words[:at] + words[at + 1 :], words[:at] + ["changed"] + words[at + 1 :]]
+            for edit in edits:
+                want[len(rows)] = label
+                rows.append((len(rows), f"Some text before. {' '.join(edit).capitalize()}, and after."))
+    for text, label in (("Licensed under the MIT License", "mit"), ("Licensed under the Apache License 2.0", "apache-2.0"),
+                        ("released under the sea, with license to dive", None), ("subject to the terms of the public", None)):
+        want[len(rows)] = label
+        rows.append((len(rows), text))
+    found = {r["doc_id"]: {s["label"] for s in r["spans"]} for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(rows[i], label) for i, label in want.items() if (label not in found[i] if label else found[i])] == []
+
+
 def test_reports_have_one_row_per_document(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     ids = {r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
