@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 BANDS = 12
 SAMPLES_PER_BAND = 2
 BLOCK_TEXTS = 256
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 FREQUENCY_BUCKETS = 1 << 16
 _DRAWS = 1 << 12
 _BLOCK = 1 << 15

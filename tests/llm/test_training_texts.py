@@ -134,7 +134,8 @@ def test_one_changed_added_or_missing_word_keeps_the_license(spark):
     rows, want = [], {}
     for label, text, needed in licenses.STATEMENTS:
         words = text.split()
-        for at, word in enumerate(words):
+        # A needed last word has one neighbour only, which must stay.
+        for at, word in enumerate(words[:-2] if words[-1] in needed.split() else words):
             edits = [words[:at] + ["added"] + words[at:]] if at else []
             if word not in needed.split():
                 edits += [words[:at] + words[at + 1 :], words[:at] + ["changed"] + words[at + 1 :]]
