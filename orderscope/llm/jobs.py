@@ -44,11 +44,13 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_size_and_quality(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``size``, its words, and ``quality``, its weight in a sample.
 
-    Texts whose words have an ordinary mean length weigh 1, others (encoded data, strings of
-    symbols) a half.
+    Texts whose words have an ordinary mean length in characters weigh 1, others (encoded data,
+    strings of symbols) a half.  Scripts written without spaces have no such length; texts with over
+    two bytes a character, as these have, weigh 1 too.
     """
-    return with_word_count(docs, text, "size").withColumn("quality", F.when(
-        (F.octet_length(text) / F.greatest(F.col("size"), F.lit(1))).between(4, 12), 1.0).otherwise(0.5))
+    characters, size = F.char_length(text), F.greatest(F.col("size"), F.lit(1))
+    ordinary = (characters / size).between(4, 12) | (F.octet_length(text) > 2 * characters)
+    return with_word_count(docs, text, "size").withColumn("quality", F.when(ordinary, 1.0).otherwise(0.5))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ weighted sampling draws samples of each bag so that two bags agree in a sample w
 probability equal to their weighted Jaccard similarity.  Texts that agree in a band of samples
 meet in a bucket.
 
-All texts of a bucket are compared with each other on their whole content.  A large bucket is cut
-into blocks, and each pair of blocks is a cell that one task can hold; a cell's similarities come
-from matrix products.  The number of comparisons grows with the square of a bucket's size, that of
-links only with the number of texts in its cells.
+Texts of a bucket are compared with each other on their whole content, unless links already join
+them.  A large bucket is cut into blocks that one task can hold.  First each block is compared with
+itself and with a few texts of the bucket, its hubs, which joins a group of near copies with work
+that grows only with its size.  Then the texts outside the bucket's largest component are compared
+with all others, block by block; only they can hold a link that joins anything new.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.columns import send_few_texts
@@ -34,9 +35,11 @@ BANDS = 12
 SAMPLES_PER_BAND = 2
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 1 << 23
-FREQUENCY_BUCKETS = 1 << 16
+HUBS = 8
+FREQUENT = 1 << 18
+_COUNTED = 1 << 20
 _DRAWS = 1 << 12
-_BLOCK = 1 << 15
+_BLOCK = 1 << 12
 _COLUMNS = 1 << 11
 _CELL = ["band", "low", "high"]
 
@@ -45,10 +48,12 @@ def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tables of the random numbers of each sample: step, offset and logarithm of the scale."""
     rng = np.random.default_rng(3)
     shape = (BANDS * SAMPLES_PER_BAND, _DRAWS)
-    return rng.gamma(2, 1, shape), rng.random(shape), np.log(rng.gamma(2, 1, shape))
+    return rng.gamma(2, 1, shape).ravel(), rng.random(shape).ravel(), np.log(rng.gamma(2, 1, shape)).ravel()
 
 
 _STEP, _OFFSET, _SCALE = _draws()
+_RANK_OF_ONE = _SCALE - _STEP * (1 - _OFFSET)
+_SAMPLES = np.arange(BANDS * SAMPLES_PER_BAND)
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -58,26 +63,37 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(found, return_counts=True)
 
 
-def weights(found: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    return counts * rarity[(found >> np.uint64(48)).astype(np.int64)]
+def weights(found: np.ndarray, counts: np.ndarray, rarity: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Count times rarity; ``rarity`` holds the frequent shingles in order and theirs, others have 1."""
+    frequent, values = rarity
+    if not len(frequent):
+        return counts.astype(float)
+    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+    return np.where(frequent[at] == found, values[at], 1.0) * counts
 
 
 def weighted_samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Consistent weighted samples; those of different draws never agree."""
-    samples = []
-    for k in range(BANDS * SAMPLES_PER_BAND):
-        best, chosen = np.inf, np.uint64(0)
-        for start in range(0, len(found), _BLOCK):
-            own = found[start : start + _BLOCK]
-            at = ((own * np.uint64(2 * k + 1)) >> np.uint64(20)).astype(np.int64) & (_DRAWS - 1)
-            step, offset = _STEP[k, at], _OFFSET[k, at]
-            level = np.floor(np.log(weight[start : start + _BLOCK]) / step + offset)
-            rank = _SCALE[k, at] - step * (level - offset + 1)
-            i = int(rank.argmin())
-            if rank[i] < best:
-                best, chosen = rank[i], own[i] ^ np.uint64(int(level[i]) * 0x9E3779B97F4A7C15 % 2**64)
-        samples.append(chosen)
-    return mixed(np.array(samples) + np.arange(len(samples), dtype=np.uint64))
+    best, chosen = np.full(len(_SAMPLES), np.inf), np.zeros(len(_SAMPLES), np.uint64)
+    factors = (2 * _SAMPLES + 1).astype(np.uint64)[:, None]
+    for start in range(0, len(found), _BLOCK):
+        own, height = found[start : start + _BLOCK], np.log(weight[start : start + _BLOCK])
+        at = ((own * factors) >> np.uint64(20)).astype(np.int64) & (_DRAWS - 1)
+        at += _SAMPLES[:, None] * _DRAWS
+        # Most shingles weigh 1, where the level is 0 and the rank comes from a table.
+        rank, other = _RANK_OF_ONE[at], np.flatnonzero(height)
+        level = np.zeros(rank.shape, np.int64)
+        if len(other):
+            step, offset = _STEP[at[:, other]], _OFFSET[at[:, other]]
+            reached = np.floor(height[other] / step + offset)
+            rank[:, other] = _SCALE[at[:, other]] - step * (reached - offset + 1)
+            level[:, other] = reached
+        i = rank.argmin(axis=1)
+        lower = rank[_SAMPLES, i] < best
+        best = np.where(lower, rank[_SAMPLES, i], best)
+        sample = own[i] ^ (level[_SAMPLES, i].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        chosen = np.where(lower, sample, chosen)
+    return mixed(chosen + _SAMPLES.astype(np.uint64))
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
@@ -89,27 +105,44 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys
 
 
-def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
-    """Damped inverse document frequency, from 0.5 to about 1, for each bucket of shingle hashes.
+def shingle_rarity(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent shingles, in order, and their damped inverse document frequency, 0.5 to 1.
 
-    Counts cover every document; their number is fixed.
+    Frequent are those with at least one in ``FREQUENT`` of all shingles of all documents, so there
+    are never more than that.  Every document is counted, a million shingles at a time; one that
+    occurs once in such a portion is left out of it, which makes a count at most one in a million
+    of all shingles too low.
     """
+    def portion(held: list[np.ndarray]) -> pd.DataFrame:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        repeated = n > 1
+        return pd.DataFrame({"shingle": pd.array([*found[repeated].view(np.int64), None], "Int64"),
+                             "n": np.append(n[repeated], n.sum())})
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FREQUENCY_BUCKETS, np.int64)
+        held, size = [], 0
         for frame in frames:
             for value in frame["text"]:
-                total += np.bincount((shingles(value)[0] >> np.uint64(48)).astype(np.int64), minlength=FREQUENCY_BUCKETS)
-        met = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": met, "n": total[met]})
-
-    found = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL").mapInPandas(count, "bucket int, n long")
-    counts = np.ones(FREQUENCY_BUCKETS)
-    for bucket, n in found.groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
-    return 0.5 + 0.5 * np.log1p(counts.sum() / counts) / np.log1p(FREQUENCY_BUCKETS)
-
-
-def similarities(texts: list[str], left: np.ndarray, right: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+                held.append(shingles(value)[0])
+                size += len(held[-1])
+                if size >= _COUNTED:
+                    yield portion(held)
+                    held, size = [], 0
+        if size:
+            yield portion(held)
+
+    found = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL").mapInPandas(count, "shingle long, n long")
+    found = found.groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+    total = found.filter("shingle IS NULL").agg(F.max("n")).first()[0] or 1
+    least = max(1, total / FREQUENT)
+    frequent = found.filter(F.col("shingle").isNotNull() & (F.col("n") >= least)).toArrow()
+    keys, n = (frequent[name].to_numpy() for name in ("shingle", "n"))
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], 0.5 + 0.5 * np.log(total / n[order]) / max(np.log(total / least), 1e-9)
+
+
+def similarities(texts: list[str], left: np.ndarray, right: np.ndarray,
+                 rarity: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Weighted Jaccard similarity of each text in ``left`` with each other one in ``right``.
 
     Both are positions in ``texts``; a text's similarity with itself has no meaning here.
@@ -189,13 +222,14 @@ def _joined(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
         label = after
 
 
-def _cell_links(cell: pd.DataFrame, rarity: np.ndarray, similarity: float) -> pd.DataFrame:
+def _cell_links(cell: pd.DataFrame, rarity: tuple[np.ndarray, np.ndarray], similarity: float) -> pd.DataFrame:
     """``low, high``: the fewest links that join the cell's similar texts."""
     number, low, high = (int(cell[c].iloc[0]) for c in ("number", "low", "high"))
     bands, block = np.stack(cell["bands"].to_list()), cell["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    label = cell["label"].to_numpy()
+    new = label[left][:, None] != label[right]
     # Texts that meet in several buckets are compared in the first.
-    new = np.ones((len(left), len(right)), bool)
     for earlier in range(number):
         new &= bands[left, earlier][:, None] != bands[right, earlier]
     if low == high:
@@ -214,27 +248,23 @@ def _cell_links(cell: pd.DataFrame, rarity: np.ndarray, similarity: float) -> pd
     return pd.DataFrame({"low": keys[label[linked]], "high": keys[linked]})
 
 
-def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """``low, high``: links, by text key, that join all similar texts which meet in a bucket."""
-    texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.min(F.struct("row_key", "size", "bands")).alias("first")).select("text_key", "first.*")
-    banded = texts.select("text_key", "row_key", "size", F.posexplode("bands").alias("number", "band"))
-    met = F.count(F.lit(1))
-    blocks = F.least(met, F.greatest(F.ceil(met / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)))
-    buckets = banded.groupBy("band").agg(met.alias("met"), blocks.cast("int").alias("blocks")).filter("met > 1")
-    banded = banded.join(buckets, "band").select("text_key", "row_key", "number", "band", "blocks").checkpoint()
+def _blocks(texts: Column, size: Column) -> Column:
+    """Into how many blocks to cut texts, so that one task can hold two of them."""
+    return F.least(texts, F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES))).cast("int")
+
 
-    rows = banded.select("row_key", "text_key").distinct().checkpoint()
+def _place(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("text_key", "band"), blocks).cast("int")
+
+
+def _compared(docs: DataFrame, texts: DataFrame, placed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """``low, high``: links within the cells of ``placed``, between texts of different ``label``."""
+    rows = placed.select("row_key", "text_key").distinct().checkpoint()
     keyed = docs.select(F.xxhash64("doc", "text").alias("row_key"), "text")
     candidates = flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
     content = candidates.join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text")).join(
         texts.select("text_key", "bands"), "text_key")
-
-    block = F.pmod(F.xxhash64("text_key", "band"), F.col("blocks")).cast("int")
-    placed = banded.drop("row_key").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = placed.select("text_key", "number", "band", "block", F.least("block", "other").alias("low"),
-                          F.greatest("block", "other").alias("high")).join(content, "text_key")
+    cells = placed.drop("row_key").join(content, "text_key")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in _cells(frames):
@@ -243,6 +273,48 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
     return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInPandas(compare, "low long, high long").checkpoint()
 
 
+def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """``low, high``: links that join all similar texts which meet in a bucket."""
+    texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
+        F.min(F.struct("row_key", "size", "bands")).alias("first")).select("text_key", "first.*")
+    banded = texts.select("text_key", "row_key", "size", F.posexplode("bands").alias("number", "band"))
+    met = F.count(F.lit(1))
+    buckets = banded.groupBy("band").agg(met.alias("met"), _blocks(met, F.sum("size")).alias("blocks")).filter("met > 1")
+    banded = banded.join(buckets.drop("met"), "band").withColumn("block", _place(F.col("blocks"))).checkpoint()
+
+    cell = ["text_key", "row_key", "number", "band", "block"]
+    large = banded.filter("blocks > 1")
+    hubs = large.filter(F.col("block") < HUBS).groupBy("band", "block").agg(
+        F.min(F.struct("text_key", "row_key", "number", "blocks")).alias("hub")).select(
+        "hub.*", "band", F.col("block").alias("own"), F.explode(F.sequence(F.lit(0), F.col("hub.blocks") - 1)).alias("block"))
+    within = banded.select(*cell).unionByName(hubs.filter("own <> block").select(*cell)).select(
+        *cell, F.col("block").alias("low"), F.col("block").alias("high"), F.col("text_key").alias("label"))
+    links = _compared(docs, texts, within, rarity, similarity)
+    if large.isEmpty():
+        return links
+    across = _open_cells(large, connected_components(links, "low", "high"))
+    return links.unionByName(_compared(docs, texts, across, rarity, similarity))
+
+
+def _open_cells(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Cells in which each text outside its bucket's largest component meets all others of the bucket."""
+    labels = components.select(F.col("node").alias("text_key"), "component")
+    large = large.join(labels, "text_key", "left").select(
+        "text_key", "row_key", "size", "number", "band", F.coalesce("component", "text_key").alias("label")).checkpoint()
+    main = large.groupBy("band", "label").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("size")).groupBy("band").agg(
+        F.max(F.struct("texts", "label", "size")).alias("main"), F.sum("texts").alias("texts"), F.sum("size").alias("size"))
+    main = main.filter("texts > main.texts").select(
+        "band", F.col("main.label").alias("main"), _blocks(F.col("main.texts"), F.col("main.size")).alias("joined"),
+        _blocks(F.col("texts") - F.col("main.texts"), F.col("size") - F.col("main.size")).alias("open"))
+    inside = F.col("label") == F.col("main")
+    # Open blocks have the first numbers and meet every block; joined ones meet only open ones.
+    return large.join(main, "band").withColumn(
+        "block", F.when(inside, F.col("open") + _place(F.col("joined"))).otherwise(_place(F.col("open")))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("open") - 1 + F.when(inside, 0).otherwise(F.col("joined"))))).select(
+        "text_key", "row_key", "number", "band", "block", F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"), "label").checkpoint()
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """``key, class_id, class_size, kept, row_key`` for each row of ``docs``.

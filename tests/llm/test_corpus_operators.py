@@ -210,12 +210,14 @@ def test_similarities_equal_those_of_bags():
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(list("ab"), n)) for n in (1, 3, 30, 60, 200)]
     bags = [dict(zip(*near_duplicates.shingles(t))) for t in texts]
-    rarity = rng.random(near_duplicates.FREQUENCY_BUCKETS) + 0.5
+    frequent = np.unique([s for bag in bags for s in bag])[::2]
+    rarity = frequent, rng.random(len(frequent)) + 0.5
+    worth = dict(zip(*rarity))
     every = np.arange(len(texts))
     found = near_duplicates.similarities(texts, every, every, rarity)
     for i, j in zip(*np.triu_indices(len(texts), 1)):
         a, b = bags[i], bags[j]
-        low, high = (sum(pick(a.get(s, 0), b.get(s, 0)) * rarity[int(s) >> 48] for s in {*a, *b}) for pick in (min, max))
+        low, high = (sum(pick(a.get(s, 0), b.get(s, 0)) * worth.get(s, 1) for s in {*a, *b}) for pick in (min, max))
         assert found[i, j] == pytest.approx(low / high)
 
 

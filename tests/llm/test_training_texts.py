@@ -173,3 +173,20 @@ def test_reports_have_one_row_per_document(spark, data_dir):
         keys = [r["doc_id"] for r in found.select("doc_id").collect()]
         assert len(keys) == len(ids) and set(keys) == ids
     assert jobs.embedding_clusters(spark, folder).filter(F.col("distance") < 0).count() == 0
+
+
+def test_quality_does_not_depend_on_the_script(spark):
+    texts = ["several ordinary words stand here", "यह एक साधारण हिंदी वाक्य है", "这是一个没有空格的普通中文句子", "обычное предложение на русском",
+             "QUJDREVGR0hJSktMTU5PUFFSU1RVVldYWVo=", "- + - + -", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r["text"]: r["quality"] for r in jobs.with_size_and_quality(table, "text").collect()}
+    assert [found[t] for t in texts] == [1, 1, 1, 1, 0.5, 0.5, 0.5]
+
+
+def test_large_group_of_edited_copies_is_one_class(spark):
+    # Invented texts: more copies than one block holds, edited at different places, beside lone texts.
+    words = [f"c{k}" for k in range(300)]
+    copies = [(i, " ".join(w if k != 7 * i % 300 else f"edit{i}" for k, w in enumerate(words))) for i in range(700)]
+    lone = [(1000 + i, " ".join(f"l{i}x{k}" for k in range(50))) for i in range(5)]
+    found = near_duplicate_classes(spark.createDataFrame(copies + lone, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: 0 if i < 1000 else i for i, _ in copies + lone}
