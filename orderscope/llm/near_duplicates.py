@@ -315,6 +315,19 @@ def _open_cells(large: DataFrame, components: DataFrame) -> DataFrame:
         F.greatest("block", "other").alias("high"), "label").checkpoint()
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, key: str, members: str) -> DataFrame:
+    """``rows`` joined with their group; no task gets all rows of a large one.
+
+    Groups with at least a thousandth of all members are at most a thousand and are broadcast.
+    """
+    groups = groups.checkpoint()
+    total = groups.agg(F.sum(members)).first()[0] or 0
+    large = F.col(members) * 1000 >= total
+    common = groups.filter(large)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(groups.filter(~large), key)
+    return rows.join(F.broadcast(common), key).unionByName(others).drop(members)
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """``key, class_id, class_size, kept, row_key`` for each row of ``docs``.
@@ -333,14 +346,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     signed = _signatures(docs, rarity).checkpoint()
     labels = connected_components(_links(docs, signed, rarity, similarity), "low", "high").select(
         F.col("node").alias("text_key"), "component")
-    labelled = signed.drop("bands", "size").join(labels, "text_key", "left").withColumn(
-        "label", F.coalesce("component", "text_key")).checkpoint()
-    alone = labelled.filter("label IS NULL").select(
+    alone = signed.filter("text_key IS NULL").select(
         "doc", F.col("doc").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "row_key")
-    first = F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "copy"))
-    classes = labelled.filter("label IS NOT NULL").groupBy("label").agg(
-        first.alias("first"), F.count(F.lit(1)).alias("class_size"))
-    grouped = labelled.join(classes, "label").select(
-        "doc", F.col("first.doc").alias("class_id"), "class_size",
-        (F.col("copy") == F.col("first.copy")).alias("kept"), "row_key")
+    rows = signed.filter("text_key IS NOT NULL").select("text_key", "doc", "row_key", "copy")
+    texts = rows.groupBy("text_key").agg(
+        F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "copy")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = texts.join(labels, "text_key", "left").select(
+        "text_key", "first", "copies", F.coalesce("component", "text_key").alias("label")).checkpoint()
+    classes = texts.groupBy("label").agg(
+        F.min("first").alias("kept_row"), F.sum("copies").alias("class_size"), F.count(F.lit(1)).alias("texts"))
+    classed = _with_group(texts.select("text_key", "copies", "label"), classes, "label", "texts").drop("label")
+    grouped = _with_group(rows, classed, "text_key", "copies").select(
+        "doc", F.col("kept_row.doc").alias("class_id"), "class_size",
+        (F.col("copy") == F.col("kept_row.copy")).alias("kept"), "row_key")
     return alone.unionByName(grouped).withColumnRenamed("doc", key)
