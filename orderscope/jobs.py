@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.operators import orders as order_ops
-from orderscope.plans import activity, approx, backtest, cancellations, costs, cube, customers, delivery, funnel, metrics, mining, orders
+from orderscope.plans import activity, approx, backtest, cancellations, costs, cube, customers, delivery, funnel, group_tests, history, metrics, mining, orders
 from orderscope.plans import prices, products, quality, repurchases, workload
 from orderscope.plans import facts as facts_plan
 from orderscope.plans import models, refresh
@@ -260,6 +260,27 @@ def customer_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame
         *(read_table(spark, tables_dir, t) for t in ("marketing_spend", "user_signups", "user_actions")))
 
 
+def channel_unit_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.channel_unit_economics(*(read_table(spark, tables_dir, t) for t in (
+        "marketing_spend", "user_signups", "user_actions", "delivery_orders", "products", "courier_costs")))
+
+
+def courier_pay_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.courier_pay_statement(*(read_table(spark, tables_dir, t) for t in ("courier_costs", "courier_actions")))
+
+
+# Comparisons ----------------------------------------------------------------------------
+
+def metric_group_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return group_tests.metric_group_tests(t.orders, t.user_actions, t.courier_actions, t.products, t.users)
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_change_effect(
+        *(read_table(spark, tables_dir, t) for t in ("product_price_history", "delivery_orders", "user_actions")))
+
+
 # Activity and revenue over time ---------------------------------------------------------
 
 def active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,6 +422,12 @@ def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.delivery_time_model(t.courier_actions, t.orders, t.user_actions)
 
 
+def order_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and publish the models' shared feature table."""
+    t = read_tables(spark, tables_dir)
+    return _published(history.order_history_features(t.orders, t.user_actions, t.courier_actions), "order_history_features")
+
+
 def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
     return backtest.model_backtest(t.orders, t.user_actions, t.courier_actions)

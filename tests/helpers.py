@@ -9,7 +9,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("products", "users", "couriers", "delivery_orders", "user_actions", "courier_actions", "product_price_history")
+TABLES = ("products", "users", "couriers", "delivery_orders", "user_actions", "courier_actions", "product_price_history",
+          "courier_costs", "marketing_spend", "user_signups")
 
 
 def norm(v):
