@@ -13,7 +13,7 @@ from orderscope.functions.columns import DAY_MICROS, HOUR_MICROS, basket_size, w
 from orderscope.operators.orders import distinct_order_columns
 from orderscope.operators.running import totals_before
 from orderscope.plans.sql_common import ORDERS_CTE, SIZE, with_
-from orderscope.sources.publish import checkpoint_root
+from orderscope.sources.publish import written
 from orderscope.sources.schemas import CANCEL, CREATE, DELIVER
 
 
@@ -29,7 +29,7 @@ def _buyer_history(placed: DataFrame) -> DataFrame:
         none.alias("sizes"), none.alias("sized"), F.lit(None).cast("long").alias("last")))
     events = placed.filter("user_id IS NOT NULL").select("user_id", F.explode(F.array(order, cancel)).alias("e")).filter(
         "e IS NOT NULL").select("user_id", "e.*")
-    return totals_before(events, ["earlier_orders", "earlier_cancels", "sizes", "sized"], ["last"], by=["user_id"])
+    return totals_before(events, ["earlier_orders", "earlier_cancels", "sizes", "sized"], ["last"], by=["user_id"], size=HOUR_MICROS)
 
 
 def _load(placed: DataFrame, courier_actions: DataFrame) -> DataFrame:
@@ -54,9 +54,8 @@ def order_history_features(orders: DataFrame, user_actions: DataFrame, courier_a
     buyers = user_actions.groupBy("order_id").agg(
         F.min(F.when(F.col("action") == CREATE, F.col("user_id"))).alias("user_id"),
         wall_micros(F.min(F.when(F.col("action") == CANCEL, F.col("time")))).alias("cancelled"))
-    checkpoint_root(orders.sparkSession)
-    placed = distinct_order_columns(orders, "creation_time", basket_size().alias("size")).join(
-        buyers, "order_id", "left").withColumn("at", wall_micros("creation_time")).checkpoint()
+    placed = written(distinct_order_columns(orders, "creation_time", basket_size().alias("size")).join(
+        buyers, "order_id", "left").withColumn("at", wall_micros("creation_time")))
     rows = placed.select("order_id", "creation_time", "user_id", "at").join(
         _buyer_history(placed), ["user_id", "at"], "left").join(_load(placed, courier_actions), "at")
     return rows.select(

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.columns import DAY_MICROS, from_wall_micros, wall_micros
+from orderscope.operators.intervals import split_at
 from orderscope.operators.orders import live_order_columns
 from orderscope.operators.running import totals_before
 from orderscope.plans.sql_common import CANCELLED_CTE, LIVE_CTE, ORDERS_CTE, with_
+from orderscope.sources.publish import checkpoint_root
 
 
 def price_periods(price_history: DataFrame) -> DataFrame:
@@ -79,22 +81,24 @@ def price_change_effect(price_history: DataFrame, orders: DataFrame, user_action
     The share takes out busy and quiet weeks.  All units sold in a period are the difference of two running
     totals, one at its end and one at its start, so no period ever meets the orders of other products.
     """
-    periods = _unchanged_periods(price_history, orders)
+    checkpoint_root(orders.sparkSession)
+    periods = _unchanged_periods(price_history, orders).checkpoint()
     live = live_order_columns(orders, user_actions, wall_micros("creation_time").alias("at"), "product_ids")
-    items = live.select("at", F.explode("product_ids").alias("product_id")).filter("product_id IS NOT NULL")
-    held = periods.select(F.col("product_id").alias("priced_id"), "start", "end")
-    sold = items.join(held, (F.col("product_id") == F.col("priced_id")) & (F.col("at") >= F.col("start")) & (
-        F.col("at") < F.col("end"))).groupBy("product_id", "start").agg(F.count(F.lit(1)).alias("units"))
-
-    edges = periods.select(F.explode(F.array("start", "end")).alias("at"), F.lit(0).cast("long").alias("n"))
-    sales = live.select("at", F.size(F.filter(F.coalesce("product_ids", F.array().cast("array<bigint>")), F.isnotnull)).cast("long").alias("n"))
-    total = totals_before(sales.unionByName(edges), ["n"])
-    rows = periods.join(sold, ["product_id", "start"], "left").fillna(0, ["units"])
-    for edge in ("start", "end"):
-        rows = rows.join(total.select(F.col("at").alias(edge), F.col("n").alias(f"sold_by_{edge}")), edge)
-
-    rows = rows.withColumn("unit_share", F.try_divide(
-        F.col("units").cast("double"), (F.col("sold_by_end") - F.col("sold_by_start")).cast("double")))
+    # Units meet the prices of their own product and day, so a best seller's units are spread over its days.
+    items = live.select("at", F.floor(F.col("at") / DAY_MICROS).alias("number"), F.explode("product_ids").alias("product_id"))
+    held = split_at(periods.select("product_id", F.col("start").alias("period"), "start", "end"), DAY_MICROS)
+    sold = items.join(held, ["product_id", "number"]).filter((F.col("at") >= F.col("start")) & (F.col("at") < F.col("end"))).groupBy(
+        "product_id", F.col("period").alias("start")).agg(F.count(F.lit(1)).alias("units"))
+
+    edges = periods.select("product_id", "start", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")), F.struct(F.col("end").alias("at"), F.lit(1).alias("sign")))).alias("e")).select(
+        "product_id", "start", "e.*")
+    units = F.size(F.filter(F.coalesce("product_ids", F.array().cast("array<bigint>")), F.isnotnull)).cast("long")
+    sales = live.select("at", units.alias("n")).unionByName(edges.select("at", F.lit(0).cast("long").alias("n")))
+    everything = edges.join(totals_before(sales, ["n"]), "at").groupBy("product_id", "start").agg(
+        F.sum(F.col("sign") * F.col("n")).alias("all_units"))
+    rows = periods.join(sold, ["product_id", "start"], "left").fillna(0, ["units"]).join(everything, ["product_id", "start"])
+    rows = rows.withColumn("unit_share", F.try_divide(F.col("units").cast("double"), F.col("all_units").cast("double")))
     earlier = Window.partitionBy("product_id").orderBy("start")
 
     def log_change(name: str) -> F.Column:
