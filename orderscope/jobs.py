@@ -423,7 +423,7 @@ def delivery_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and publish the models' shared feature table."""
+    """Build and publish the feature table for prediction models."""
     t = read_tables(spark, tables_dir)
     return _published(history.order_history_features(t.orders, t.user_actions, t.courier_actions), "order_history_features")
 

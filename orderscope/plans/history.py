@@ -1,6 +1,6 @@
 """What was known when each order was placed: its buyer's history and the service's load.
 
-The prediction models share this table.  Whatever is dated at or after an order's creation never
+The table is meant for prediction models.  Whatever is dated at or after an order's creation never
 changes its row, so a model that learns from it sees nothing of the future.
 """
 
@@ -13,7 +13,7 @@ from orderscope.functions.columns import DAY_MICROS, HOUR_MICROS, basket_size, w
 from orderscope.operators.orders import distinct_order_columns
 from orderscope.operators.running import totals_before
 from orderscope.plans.sql_common import ORDERS_CTE, SIZE, with_
-from orderscope.sources.publish import written
+from orderscope.sources.publish import checkpoint_root
 from orderscope.sources.schemas import CANCEL, CREATE, DELIVER
 
 
@@ -54,8 +54,9 @@ def order_history_features(orders: DataFrame, user_actions: DataFrame, courier_a
     buyers = user_actions.groupBy("order_id").agg(
         F.min(F.when(F.col("action") == CREATE, F.col("user_id"))).alias("user_id"),
         wall_micros(F.min(F.when(F.col("action") == CANCEL, F.col("time")))).alias("cancelled"))
-    placed = written(distinct_order_columns(orders, "creation_time", basket_size().alias("size")).join(
-        buyers, "order_id", "left").withColumn("at", wall_micros("creation_time")))
+    checkpoint_root(orders.sparkSession)
+    placed = distinct_order_columns(orders, "creation_time", basket_size().alias("size")).join(
+        buyers, "order_id", "left").withColumn("at", wall_micros("creation_time")).checkpoint()
     rows = placed.select("order_id", "creation_time", "user_id", "at").join(
         _buyer_history(placed), ["user_id", "at"], "left").join(_load(placed, courier_actions), "at")
     return rows.select(

@@ -59,17 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
-
-    Like ``checkpoint()`` this cuts the lineage.  Unlike it, steps that start from the same file can
-    share their shuffles, which pays where a result is used several times.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/{new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def new_version() -> str:
     """Sortable, unique version name: UTC time to the millisecond plus a random suffix."""
     now = time.time()

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from orderscope import jobs
+from orderscope.plans.delivery import DELIVERY_TIMES_SQL
 from orderscope.plans.group_tests import METRIC_GROUP_TESTS_SQL
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duckdb_rows
 
 
 def tail(t: float, df: float) -> float:
@@ -28,3 +29,14 @@ def test_groups_match_sql_and_probabilities(spark, data_dir, folder):
     for r in tested:
         assert r["p_value"] == pytest.approx(tail(r["t_stat"], r["df"]), abs=1e-6)
         assert r["p_adjusted"] == pytest.approx(min(1, r["p_value"] * len(tested)))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_large_against_small_baskets(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    _, rows = duckdb_rows(path, f"SELECT order_size, delivery_time FROM ({DELIVERY_TIMES_SQL})")
+    small, large = (np.array([m for size, m in rows if size == name], dtype=float) for name in ("small", "large"))
+    a, b = (x.var(ddof=1) / len(x) for x in (small, large))
+    t, df = (large.mean() - small.mean()) / math.sqrt(a + b), (a + b) ** 2 / (a * a / (len(small) - 1) + b * b / (len(large) - 1))
+    found = jobs.welch_ttest_delivery(spark, path).collect()
+    assert [tuple(r) for r in found] == [(pytest.approx(t), pytest.approx(df), pytest.approx(tail(t, df), abs=1e-6))]
