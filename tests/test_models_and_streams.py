@@ -7,7 +7,7 @@ import pytest
 
 from orderscope import jobs
 from orderscope.functions.stats import student_t_two_sided_p_value
-from orderscope.streaming.jobs import hourly_cancels_stream
+from orderscope.streaming.jobs import hourly_cancels_stream, order_status_stream, read_order_status
 from tests.helpers import ts
 
 
@@ -49,3 +49,16 @@ def test_clock_changes_move_no_cancel_to_another_hour(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted((r["window_start"], r["cancels"]) for r in found) == [(ts(f"2022-03-27 0{h}:00:00"), 1) for h in (1, 2, 3)]
+
+
+def test_order_status_counts_a_row_repeated_in_a_later_batch_once_and_keeps_state_on_disk(spark, tmp_path):
+    create, cancel = (1, 7, "create_order", ts("2022-09-01 10:00:00")), (1, 7, "cancel_order", ts("2022-09-01 11:00:00"))
+    schema = "order_id long, user_id long, action string, time timestamp_ntz"
+    for n, rows in enumerate(([create], [create, cancel])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/feed/{n}")
+        order_status_stream(spark, f"{tmp_path}/feed/*", f"{tmp_path}/checkpoint", f"{tmp_path}/status")
+    found = [tuple(r) for r in read_order_status(spark, f"{tmp_path}/status").collect()]
+    assert found == [(1, True, True, create[3], cancel[3], 2)]
+    # RocksDB writes its changes and snapshots as these files; the store in memory writes .delta files.
+    state = {p.suffix for p in (tmp_path / "checkpoint" / "state").rglob("*") if p.is_file()}
+    assert state & {".changelog", ".zip"} and ".delta" not in state
