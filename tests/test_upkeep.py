@@ -2,9 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from orderscope import jobs
+from orderscope.operators.best_items import best_new_items
 from orderscope.operators.components import connected_components
 from orderscope.operators.indexing import dense_index
 from orderscope.plans.delivery import delivery_sla_breaches
@@ -45,6 +47,18 @@ def test_every_known_buyer_is_recommended_something_new(spark, data_dir):
     assert bought.join(found, "user_id", "left_anti").count() <= 0.01 * bought.count()
 
 
+def test_best_new_items_equal_scoring_and_sorting_everything():
+    rng = np.random.default_rng(0)
+    users, items = rng.integers(0, 5, (300, 4)).astype(np.float32), rng.integers(0, 5, (3001, 4)).astype(np.float32)
+    held = [rng.choice(3001, n, replace=False) for n in [2995, 3001, *rng.integers(0, 40, 298)]]
+    scores = users @ items.T
+    expected = []
+    for user, own in enumerate(held):
+        new = np.setdiff1d(np.arange(3001), own)
+        expected += [(user, i, scores[user, i]) for i in new[np.argsort(-scores[user, new], kind="stable")][:10]]
+    assert list(zip(*best_new_items(users, held, items, 10))) == expected
+
+
 def test_later_actions_do_not_change_a_buyers_history(spark):
     rows = [(1, 7, "create_order", "2022-09-01 10:00:00"), (2, 7, "create_order", "2022-09-02 10:00:00"),
             (2, 7, "cancel_order", "2022-09-02 11:00:00"), (3, 7, "create_order", "2022-09-03 10:00:00")]
