@@ -62,3 +62,19 @@ def test_order_status_counts_a_row_repeated_in_a_later_batch_once_and_keeps_stat
     # RocksDB writes its changes and snapshots as these files; the store in memory writes .delta files.
     state = {p.suffix for p in (tmp_path / "checkpoint" / "state").rglob("*") if p.is_file()}
     assert state & {".changelog", ".zip"} and ".delta" not in state
+
+
+def test_state_of_a_stream_has_at_most_two_parts_for_each_core(spark, tmp_path):
+    schema = "order_id long, user_id long, action string, time timestamp_ntz"
+    rows = [(n, 7, "create_order", ts("2022-09-01 10:00:00")) for n in range(100)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    name, most = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, 3 * most)
+        order_status_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/checkpoint", f"{tmp_path}/status")
+        assert spark.conf.get(name) == str(3 * most)
+    finally:
+        spark.conf.set(name, before)
+    assert read_order_status(spark, f"{tmp_path}/status").count() == 100
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == most
