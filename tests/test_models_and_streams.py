@@ -78,3 +78,11 @@ def test_state_of_a_stream_has_at_most_two_parts_for_each_core(spark, tmp_path):
         spark.conf.set(name, before)
     assert read_order_status(spark, f"{tmp_path}/status").count() == 100
     assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == most
+
+
+def test_training_of_delivery_times_does_not_carry_the_joins(spark, data_dir, capsys):
+    predicted = jobs.delivery_time_model(spark, f"{data_dir}/sf0.001")
+    predicted.explain()
+    plan = capsys.readouterr().out
+    assert "Existing" in plan and "Join" not in plan
+    assert predicted.filter("predicted_minutes IS NULL").isEmpty() and not predicted.isEmpty()
