@@ -15,7 +15,8 @@ with all others, block by block; only they can hold a link that joins anything n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,9 @@ SAMPLES_PER_BAND = 2
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 1 << 23
 HUBS = 8
-FREQUENT = 1 << 18
+FREQUENT = 1 << 16
 _COUNTED = 1 << 20
+_PART = 1 << 21
 _DRAWS = 1 << 12
 _BLOCK = 1 << 12
 _COLUMNS = 1 << 11
@@ -63,13 +65,14 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(found, return_counts=True)
 
 
-def weights(found: np.ndarray, counts: np.ndarray, rarity: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Count times rarity; ``rarity`` holds the frequent shingles in order and theirs, others have 1."""
-    frequent, values = rarity
-    if not len(frequent):
-        return counts.astype(float)
-    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-    return np.where(frequent[at] == found, values[at], 1.0) * counts
+def weights(found: np.ndarray, counts: np.ndarray, *rarities: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Count times rarity; each of ``rarities`` holds shingles in order and theirs, others have 1."""
+    weight = counts.astype(float)
+    for known, values in rarities:
+        if len(known):
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            weight *= np.where(known[at] == found, values[at], 1.0)
+    return weight
 
 
 def weighted_samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -105,13 +108,12 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys
 
 
-def shingle_rarity(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent shingles, in order, and their damped inverse document frequency, 0.5 to 1.
+def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The frequent shingles, in order, and the number of all shingles of all documents.
 
-    Frequent are those with at least one in ``FREQUENT`` of all shingles of all documents, so there
-    are never more than that.  Every document is counted, a million shingles at a time; one that
-    occurs once in such a portion is left out of it, which makes a count at most one in a million
-    of all shingles too low.
+    Frequent are those with about one in ``FREQUENT`` of all shingles, so there are never more than
+    that.  A million shingles are counted at a time; one that occurs once in such a portion is left
+    out of it, so a shingle near the limit may be missing.
     """
     def portion(held: list[np.ndarray]) -> pd.DataFrame:
         found, n = np.unique(np.concatenate(held), return_counts=True)
@@ -131,30 +133,114 @@ def shingle_rarity(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
         if size:
             yield portion(held)
 
-    found = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL").mapInPandas(count, "shingle long, n long")
-    found = found.groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+    found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     total = found.filter("shingle IS NULL").agg(F.max("n")).first()[0] or 1
-    least = max(1, total / FREQUENT)
-    frequent = found.filter(F.col("shingle").isNotNull() & (F.col("n") >= least)).toArrow()
-    keys, n = (frequent[name].to_numpy() for name in ("shingle", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], 0.5 + 0.5 * np.log(total / n[order]) / max(np.log(total / least), 1e-9)
+    frequent = found.filter(F.col("shingle").isNotNull() & (F.col("n") * FREQUENT >= total)).select("shingle").toArrow()
+    return np.sort(frequent["shingle"].to_numpy().view(np.uint64)), total
+
+
+def _dealt(parts: int, by: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """``part`` and the packed values of each column that ``by`` deals to it."""
+    part = (by.view(np.uint64) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    return pd.DataFrame({"part": part[starts].astype(np.int64)} | {
+        name: [own.tobytes() for own in np.split(values[order], starts)[1:]] for name, values in columns.items()})
+
+
+def shingle_rarity(docs: DataFrame, text: str) -> DataFrame:
+    """``row_key, shingles, worth``: the damped inverse document frequency of shingles, 0.5 to 1.
+
+    Each document's row has its shingles that other documents hold too, in order and packed as
+    bytes; shingles of one document alone are left out and have 1.  Frequent shingles are in one
+    row without a key instead, as no task could hold all their documents.
+    """
+    spark = docs.sparkSession
+    docs = docs.select(F.xxhash64("doc", text).alias("row_key"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    frequent, total = _frequent_shingles(docs)
+    known = spark.sparkContext.broadcast(frequent)
+    parts = total // _PART + 1
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent = known.value
+        tally = np.zeros(len(frequent), np.int64)
+
+        def portion(keys: list[int], held: list[np.ndarray]) -> pd.DataFrame:
+            found, keys = np.concatenate(held), np.repeat(np.array(keys, np.int64), list(map(len, held)))
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                common = frequent[at] == found
+                np.add.at(tally, at[common], 1)
+                found, keys = found[~common], keys[~common]
+            return _dealt(parts, found, key=keys, shingle=found)
+
+        keys, held, size = [], [], 0
+        for frame in frames:
+            for key, value in zip(frame["row_key"], frame["text"]):
+                keys.append(key)
+                held.append(shingles(value)[0])
+                size += len(held[-1])
+                if size >= _COUNTED:
+                    yield portion(keys, held)
+                    keys, held, size = [], [], 0
+        if size:
+            yield portion(keys, held)
+        # Frequent shingles go to parts of their own, with their counts in place of keys.
+        seen = tally > 0
+        yield _dealt(parts, frequent[seen], key=tally[seen], shingle=frequent[seen]).assign(
+            part=lambda chunks: -1 - chunks["part"])
+
+    def unpacked(chunks: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(chunks[column]), kind)
+
+    def count(part: tuple[int], chunks: pd.DataFrame) -> pd.DataFrame:
+        keys, held = unpacked(chunks, "key", np.int64), unpacked(chunks, "shingle", np.uint64)
+        found, at, n = np.unique(held, return_inverse=True, return_counts=True)
+        if part[0] < 0:
+            rows = pd.DataFrame({"key": np.int64(0), "shingle": found, "n": np.bincount(at, keys, len(found))})
+        else:
+            repeated = n[at] > 1
+            rows = pd.DataFrame({"key": keys[repeated], "shingle": held[repeated], "n": n[at][repeated]}).drop_duplicates()
+        keys, found = rows["key"].to_numpy(), rows["shingle"].to_numpy()
+        worth = 1 - 0.5 * np.log(rows["n"].to_numpy()) / np.log(max(total, 2))
+        dealt = _dealt(parts, keys, key=keys, shingle=found, worth=worth)
+        return dealt.assign(part=-1) if part[0] < 0 else dealt
+
+    def gather(part: tuple[int], chunks: pd.DataFrame) -> pd.DataFrame:
+        keys, found, worth = unpacked(chunks, "key", np.int64), unpacked(chunks, "shingle", np.uint64), unpacked(chunks, "worth", float)
+        order = np.lexsort((found, keys))
+        keys, found, worth = keys[order], found[order], worth[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pd.DataFrame({
+            "row_key": pd.array([None] if part[0] < 0 else keys[starts], "Int64"),
+            "shingles": [own.tobytes() for own in np.split(found, starts)[1:]],
+            "worth": [own.tobytes() for own in np.split(worth, starts)[1:]]})
+
+    dealt = docs.mapInPandas(deal, "part long, key binary, shingle binary")
+    counted = dealt.groupBy("part").applyInPandas(count, "part long, key binary, shingle binary, worth binary")
+    return counted.groupBy("part").applyInPandas(gather, "row_key long, shingles binary, worth binary").checkpoint()
+
+
+def _unpacked(found: bytes | None, worth: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(found or b"", np.uint64), np.frombuffer(worth or b"", float)
 
 
 def similarities(texts: list[str], left: np.ndarray, right: np.ndarray,
-                 rarity: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+                 rarity: tuple[np.ndarray, np.ndarray], own_rarities: Sequence[tuple[np.ndarray, np.ndarray]] = ()) -> np.ndarray:
     """Weighted Jaccard similarity of each text in ``left`` with each other one in ``right``.
 
     Both are positions in ``texts``; a text's similarity with itself has no meaning here.
+    ``own_rarities`` has for each text those of its shingles that are not in ``rarity``.
     """
     tokens, weight = [], []
-    for text in texts:
+    for text, own_rarity in zip_longest(texts, own_rarities, fillvalue=_unpacked(None, None)):
         found, counts = shingles(text)
         own = np.repeat(found, counts)
         # The second, third, ... occurrence of a shingle is a token of its own, so bags become sets.
         occurrence = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
         tokens.append(own ^ mixed(occurrence.astype(np.uint64)))
-        weight.append(weights(own, np.ones(len(own)), rarity))
+        weight.append(weights(own, np.ones(len(own)), rarity, own_rarity))
     owner = np.repeat(np.arange(len(texts)), list(map(len, tokens)))
     weight = np.concatenate(weight)
     total = np.bincount(owner, weight, len(texts))
@@ -174,24 +260,25 @@ def similarities(texts: list[str], left: np.ndarray, right: np.ndarray,
     return shared / (total[left][:, None] + total[right] - shared)
 
 
-def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
+def _signatures(docs: DataFrame, shared: DataFrame, rarity: Broadcast) -> DataFrame:
     """``doc, row_key, copy, size, text_key, bands``; texts with the same words have the same key, texts without words none."""
     @F.pandas_udf("text_key long, bands array<long>")
-    def sign(texts: pd.Series) -> pd.DataFrame:
+    def sign(texts: pd.Series, found_shared: pd.Series, worth: pd.Series) -> pd.DataFrame:
         rows = []
-        for value in texts:
+        for value, *own in zip(texts, found_shared, worth):
             hashes = word_hashes((value or "").encode())
             if not len(hashes):
                 rows.append((None, None))
                 continue
             found, counts = np.unique(window_hashes(hashes, min(SHINGLE, len(hashes))), return_counts=True)
             whole = window_hashes(hashes, len(hashes)).view(np.int64)[0]
-            samples = weighted_samples(found, weights(found, counts, rarity.value))
+            samples = weighted_samples(found, weights(found, counts, rarity.value, _unpacked(*own)))
             rows.append((whole, band_keys(samples).view(np.int64)))
         return pd.DataFrame(rows, columns=["text_key", "bands"]).astype({"text_key": "Int64"})
 
-    return docs.select("doc", F.xxhash64("doc", "text").alias("row_key"), F.monotonically_increasing_id().alias("copy"),
-                       F.octet_length("text").alias("size"), sign(F.col("text")).alias("s")).select(
+    keyed = docs.withColumn("row_key", F.xxhash64("doc", "text")).join(shared, "row_key", "left")
+    return keyed.select("doc", "row_key", F.monotonically_increasing_id().alias("copy"),
+                        F.octet_length("text").alias("size"), sign("text", "shingles", "worth").alias("s")).select(
         "doc", "row_key", "copy", "size", "s.*")
 
 
@@ -241,7 +328,8 @@ def _cell_links(cell: pd.DataFrame, rarity: tuple[np.ndarray, np.ndarray], simil
     left, right = left[rows], right[columns]
     used, at = np.unique(np.concatenate([left, right]), return_inverse=True)
     left, right = at[: len(left)], at[len(left):]
-    near = similarities(cell["text"].iloc[used].to_list(), left, right, rarity) >= similarity
+    own = [_unpacked(*packed) for packed in zip(cell["shingles"].iloc[used], cell["worth"].iloc[used])]
+    near = similarities(cell["text"].iloc[used].to_list(), left, right, rarity, own) >= similarity
     a, b = np.nonzero(near & new[rows][:, columns])
     label, keys = _joined(left[a], right[b], len(used)), keys[used]
     linked = label != np.arange(len(used))
@@ -257,13 +345,14 @@ def _place(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("text_key", "band"), blocks).cast("int")
 
 
-def _compared(docs: DataFrame, texts: DataFrame, placed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+def _compared(docs: DataFrame, texts: DataFrame, placed: DataFrame, shared: DataFrame, rarity: Broadcast,
+              similarity: float) -> DataFrame:
     """``low, high``: links within the cells of ``placed``, between texts of different ``label``."""
     rows = placed.select("row_key", "text_key").distinct().checkpoint()
     keyed = docs.select(F.xxhash64("doc", "text").alias("row_key"), "text")
     candidates = flag_possible(keyed, key_bits(rows, ["row_key"]), ["row_key"], "possible").filter("possible")
     content = candidates.join(rows, "row_key").groupBy("text_key").agg(F.first("text").alias("text")).join(
-        texts.select("text_key", "bands"), "text_key")
+        texts.select("text_key", "row_key", "bands"), "text_key").join(shared, "row_key", "left").drop("row_key")
     cells = placed.drop("row_key").join(content, "text_key")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -273,7 +362,7 @@ def _compared(docs: DataFrame, texts: DataFrame, placed: DataFrame, rarity: Broa
     return cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInPandas(compare, "low long, high long").checkpoint()
 
 
-def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+def _links(docs: DataFrame, signed: DataFrame, shared: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     """``low, high``: links that join all similar texts which meet in a bucket."""
     texts = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
         F.min(F.struct("row_key", "size", "bands")).alias("first")).select("text_key", "first.*")
@@ -289,11 +378,11 @@ def _links(docs: DataFrame, signed: DataFrame, rarity: Broadcast, similarity: fl
         "hub.*", "band", F.col("block").alias("own"), F.explode(F.sequence(F.lit(0), F.col("hub.blocks") - 1)).alias("block"))
     within = banded.select(*cell).unionByName(hubs.filter("own <> block").select(*cell)).select(
         *cell, F.col("block").alias("low"), F.col("block").alias("high"), F.col("text_key").alias("label"))
-    links = _compared(docs, texts, within, rarity, similarity)
+    links = _compared(docs, texts, within, shared, rarity, similarity)
     if large.isEmpty():
         return links
     across = _open_cells(large, connected_components(links, "low", "high"))
-    return links.unionByName(_compared(docs, texts, across, rarity, similarity))
+    return links.unionByName(_compared(docs, texts, across, shared, rarity, similarity))
 
 
 def _open_cells(large: DataFrame, components: DataFrame) -> DataFrame:
@@ -342,9 +431,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     checkpoint_root(spark)
     send_few_texts(spark)
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    rarity = spark.sparkContext.broadcast(shingle_rarity(docs, "text"))
-    signed = _signatures(docs, rarity).checkpoint()
-    labels = connected_components(_links(docs, signed, rarity, similarity), "low", "high").select(
+    shared = shingle_rarity(docs, "text")
+    frequent = shared.filter("row_key IS NULL").select("shingles", "worth").first() or (None, None)
+    rarity = spark.sparkContext.broadcast(_unpacked(*frequent))
+    shared = shared.filter("row_key IS NOT NULL")
+    signed = _signatures(docs, shared, rarity).checkpoint()
+    labels = connected_components(_links(docs, signed, shared, rarity, similarity), "low", "high").select(
         F.col("node").alias("text_key"), "component")
     alone = signed.filter("text_key IS NULL").select(
         "doc", F.col("doc").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "row_key")

@@ -221,6 +221,25 @@ def test_similarities_equal_those_of_bags():
         assert found[i, j] == pytest.approx(low / high)
 
 
+def test_each_shingle_weighs_by_its_own_document_frequency(spark, monkeypatch):
+    # Invented texts: one passage in all, one in every second, one in every tenth, one of their own.
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 20)
+    passages = [" ".join(f"p{k}w{i}" for i in range(8)) for k in (1, 2, 10)]
+    texts = {i: " ".join([p for p, k in zip(passages, (1, 2, 10)) if i % k == 0] + [f"own{i}x{j}" for j in range(6)]) for i in range(40)}
+    held = {i: near_duplicates.shingles(t)[0].tolist() for i, t in texts.items()}
+    n = Counter(s for own in held.values() for s in own)
+    table = spark.createDataFrame(list(texts.items()), "doc long, text string").repartition(3)
+    rows = near_duplicates.shingle_rarity(table, "text").collect()
+    found = {r["row_key"]: dict(zip(np.frombuffer(r["shingles"], np.uint64).tolist(), np.frombuffer(r["worth"]))) for r in rows}
+    frequent = found.pop(None)
+    assert 0 < len(frequent) < sum(count > 1 for count in n.values())
+    keys = {r["doc"]: r["key"] for r in table.select("doc", F.xxhash64("doc", "text").alias("key")).collect()}
+    for i, own in held.items():
+        known = frequent | found.get(keys[i], {})
+        for s in own:
+            assert known.get(s, 1) == pytest.approx(1 - 0.5 * np.log(n[s]) / np.log(n.total()))
+
+
 def test_license_phrases_and_statements(docs, empty):
     found = {(r["doc_id"], r["n_words"]): r["spans"] for r in scan_licenses(docs).collect()}
     spans = found[10, 10]
